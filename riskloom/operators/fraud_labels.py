@@ -25,23 +25,26 @@ def latest_record_per_id(records: DataFrame) -> DataFrame:
     return g.select("transaction_id", *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
-RULE_FLAGS = (
-    ("velocity", F.col("velocity_flag")),
-    ("blacklist", F.col("merchant_blacklisted")),
-    ("final", F.col("final_fraud_flag")),
-    ("high_tier", F.coalesce(F.col("risk_tier") == "HIGH", F.lit(False))),
-    ("amount_over_5000", F.coalesce(F.col("amount") > 5000, F.lit(False))),
-)
+def rule_flags():
+    """(rule name, flag column) for every rule whose precision is measured."""
+    return (
+        ("velocity", F.col("velocity_flag")),
+        ("blacklist", F.col("merchant_blacklisted")),
+        ("final", F.col("final_fraud_flag")),
+        ("high_tier", F.coalesce(F.col("risk_tier") == "HIGH", F.lit(False))),
+        ("amount_over_5000", F.coalesce(F.col("amount") > 5000, F.lit(False))),
+    )
 
 
 def rule_precision(labeled: DataFrame) -> DataFrame:
     """Per rule: flagged, true positives, precision and recall against ``confirmed``."""
     aggs = [F.count_if(F.col("confirmed")).alias("_pos")]
-    for name, flag in RULE_FLAGS:
+    flags = rule_flags()
+    for name, flag in flags:
         aggs += [F.count_if(flag).alias(f"{name}_f"), F.count_if(flag & F.col("confirmed")).alias(f"{name}_t")]
     wide = labeled.agg(*aggs)
-    args = ", ".join(f"'{n}', `{n}_f`, `{n}_t`, `_pos`" for n, _ in RULE_FLAGS)
-    long = wide.selectExpr(f"stack({len(RULE_FLAGS)}, {args}) as (rule, flagged, true_pos, pos)")
+    args = ", ".join(f"'{n}', `{n}_f`, `{n}_t`, `_pos`" for n, _ in flags)
+    long = wide.selectExpr(f"stack({len(flags)}, {args}) as (rule, flagged, true_pos, pos)")
     return long.select(
         "rule", F.col("flagged").cast("long").alias("flagged"), F.col("true_pos").cast("long").alias("true_pos"),
         F.when(F.col("flagged") > 0, F.col("true_pos") / F.col("flagged")).alias("precision"),
