@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def sales_lines(sales_rows: DataFrame) -> DataFrame:
     """Rows with equal ``line_id`` are copies of one line."""
-    return sales_rows.dropDuplicates(["line_id"])
+    return sales_rows.distinct()
 
 
 def with_clean_reason(lines: DataFrame) -> DataFrame:

@@ -23,14 +23,21 @@ from riskloom.functions import scoring
 RECORD_KEY = "seq"
 
 
-def txn_records(card_txns: DataFrame, with_copies: bool = False) -> DataFrame:
-    """One row per ``seq``; with ``with_copies`` the number of deliveries is added."""
+def txn_records(card_txns: DataFrame, with_copies: bool = False,
+                columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``seq``; with ``with_copies`` the number of deliveries is added.
+
+    Rows sharing a ``seq`` are identical copies, so de-duplicating on the needed columns (``seq``
+    included) equals de-duplicating on ``seq``. Grouping on the columns themselves keeps this a
+    hash aggregate with map-side partial de-duplication (``first()`` of string columns would
+    force a sort-based aggregate), and naming ``columns`` lets the scan read only those.
+    """
+    cols = list(columns) if columns else list(card_txns.columns)
+    if RECORD_KEY not in cols:
+        cols.insert(0, RECORD_KEY)
     if not with_copies:
-        return card_txns.dropDuplicates([RECORD_KEY])
-    cols = [c for c in card_txns.columns if c != RECORD_KEY]
-    return (card_txns.groupBy(RECORD_KEY)
-            .agg(*[F.first(c).alias(c) for c in cols], F.count(F.lit(1)).alias("copies"))
-            .select(*card_txns.columns, "copies"))
+        return card_txns.select(*cols).distinct()
+    return card_txns.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def with_risk_score(records: DataFrame, bonus_merchants: Sequence[str] = scoring.BONUS_MERCHANTS,
@@ -68,7 +75,9 @@ def with_velocity(records: DataFrame, limit: int = 3,
     """
     counts = merchant_batch_counts(records, batch_cols).alias("_vc")
     left = records.alias("_r")
-    cond = [F.col(f"_r.{c}") == F.col(f"_vc.{c}") for c in batch_cols]
+    # Null-safe keys infer no extra filter on either side, so both sides keep the identical
+    # de-duplicated subtree and Spark reuses its exchange instead of de-duplicating twice.
+    cond = [F.col(f"_r.{c}").eqNullSafe(F.col(f"_vc.{c}")) for c in batch_cols]
     cond.append(F.col("_r.merchant").eqNullSafe(F.col("_vc.merchant")))
     joined = left.join(counts, cond, "inner").select("_r.*", F.col("_vc.merchant_batch_count"))
     return joined.withColumn("velocity_flag", F.col("merchant_batch_count") > F.lit(limit))
@@ -92,12 +101,16 @@ def with_registry_flags(records: DataFrame, registry: DataFrame) -> DataFrame:
 def tiered_records(card_txns: DataFrame, velocity_limit: int = 3,
                    blacklist: Sequence[str] = scoring.BLACKLIST,
                    bonus_merchants: Sequence[str] = scoring.BONUS_MERCHANTS,
-                   batch_cols: Sequence[str] = ("batch_id",), cents: bool = False) -> DataFrame:
-    """Score, tier and check every record: the full flagship row (plus all input columns).
+                   batch_cols: Sequence[str] = ("batch_id",), cents: bool = False,
+                   columns: Sequence[str] | None = None) -> DataFrame:
+    """Score, tier and check every record: the full flagship row (plus the input columns kept).
+
+    ``columns`` limits the input columns carried (``seq``, ``batch_id``, ``amount`` and
+    ``merchant`` are always needed).
 
     ``final_fraud_flag = velocity_flag OR merchant_blacklisted``; score and tier play no part.
     """
-    rec = txn_records(card_txns)
+    rec = txn_records(card_txns, columns=columns)
     rec = with_risk_score(rec, bonus_merchants, cents=cents)
     rec = with_risk_tier(rec)
     rec = with_velocity(rec, velocity_limit, batch_cols)
@@ -105,6 +118,9 @@ def tiered_records(card_txns: DataFrame, velocity_limit: int = 3,
     return rec.withColumn("final_fraud_flag", F.col("velocity_flag") | F.col("merchant_blacklisted"))
 
 
+TIERED_INPUT = ("seq", "batch_id", "transaction_id", "amount", "merchant", "timestamp")
+SCORING_INPUT = ("seq", "batch_id", "amount", "merchant")
+
 TIERED_COLUMNS = ("seq", "batch_id", "transaction_id", "amount", "merchant", "timestamp",
                   "risk_score", "risk_tier", "velocity_flag", "merchant_blacklisted",
                   "final_fraud_flag")

@@ -62,7 +62,7 @@ def training_examples(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("category"), F.lit("unknown")).alias("category"))
 
 
-def build_pipeline(max_iter: int = 40, max_depth: int = 4, seed: int = 7) -> Pipeline:
+def build_pipeline(max_iter: int = 20, max_depth: int = 4, seed: int = 7) -> Pipeline:
     indexer = StringIndexer(inputCol="category", outputCol="category_index", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=list(NUMERIC_FEATURES), outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
@@ -77,6 +77,7 @@ def train(examples: DataFrame, model_path: str | None = None) -> tuple[PipelineM
     feature list, which is also written beside it as ``<model_path>_features``.
     """
     spark = examples.sparkSession
+    examples = materialize(examples)
     model = build_pipeline().fit(examples.where(~F.col("in_holdout")))
     if model_path:
         model.write().overwrite().save(model_path)
@@ -94,9 +95,25 @@ def train(examples: DataFrame, model_path: str | None = None) -> tuple[PipelineM
     return model, scored, auc
 
 
+def materialize(examples: DataFrame) -> DataFrame:
+    """Cut the examples' lineage once, since training passes over them many times.
+
+    With a checkpoint folder configured the examples are checkpointed there (reliable storage,
+    so an executor loss does not recompute the whole feature pipeline); otherwise they are
+    persisted in memory and on disk.
+    """
+    spark = examples.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        from riskloom.session import checkpoint_root
+        checkpoint_root(spark)
+        return examples.checkpoint(eager=True)
+    from pyspark import StorageLevel
+    return examples.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fraud_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Train, then score every example: transaction_id, in_holdout, label, score."""
-    examples = training_examples(spark, folder)
+    examples = materialize(training_examples(spark, folder))
     model = build_pipeline().fit(examples.where(~F.col("in_holdout")))
     out = model.transform(examples)
     return out.select("transaction_id", "in_holdout", F.col("label_bool").alias("label"),

@@ -19,7 +19,8 @@ def _cards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _batch_figures(spark: SparkSession, folder: str) -> DataFrame:
-    return rc.batch_figures(tx.with_risk_score(tx.txn_records(_cards(spark, folder))))
+    rec = tx.txn_records(_cards(spark, folder), columns=["seq", "batch_id", "amount", "merchant", "landed_at"])
+    return rc.batch_figures(tx.with_risk_score(rec))
 
 
 def partner_fallback_report(spark: SparkSession, folder: str, deadline_seconds: int = 120) -> DataFrame:
@@ -38,7 +39,8 @@ def fraud_report_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def merchant_fraud_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per merchant: volume, spend, mean score, velocity hits, registry status, reports."""
-    rec = tx.with_velocity(tx.with_risk_score(tx.txn_records(_cards(spark, folder)), cents=True))
+    rec = tx.txn_records(_cards(spark, folder), columns=["seq", "batch_id", "transaction_id", "amount", "merchant"])
+    rec = tx.with_velocity(tx.with_risk_score(rec, cents=True))
     main = rec.groupBy("merchant").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.col("amount").cast("long")).alias("amount_sum"),
@@ -64,7 +66,7 @@ def merchant_fraud_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def labeled_latest_records(spark: SparkSession, folder: str) -> DataFrame:
     """The flags of each transaction id's latest record, joined to its current report outcome."""
-    flags = fl.latest_record_per_id(tx.tiered_records(_cards(spark, folder)))
+    flags = fl.latest_record_per_id(tx.tiered_records(_cards(spark, folder), columns=tx.TIERED_INPUT))
     labels = fl.latest_reports(read_table(spark, folder, "fraud_reports")).select("transaction_id", "confirmed")
     return flags.join(labels, "transaction_id")
 
@@ -74,7 +76,8 @@ def fraud_rule_precision(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored_for_history(spark: SparkSession, folder: str) -> DataFrame:
-    return tx.with_high_risk(tx.with_risk_score(tx.txn_records(_cards(spark, folder))))
+    rec = tx.txn_records(_cards(spark, folder), columns=["seq", "transaction_id", "amount", "merchant", "timestamp"])
+    return tx.with_high_risk(tx.with_risk_score(rec))
 
 
 def high_risk_history(spark: SparkSession, folder: str) -> DataFrame:
