@@ -11,6 +11,8 @@ from riskloom.plans import card_reports_sql as cs
 from riskloom.plans import fraud_reports as fr
 from riskloom.plans import ledger_reports as lr
 from riskloom.plans import ledger_reports_sql as ls
+from riskloom.plans import user_risk as ur
+from riskloom.plans import user_risk_sql as us
 from tests.helpers import sorted_rows
 
 CASES = {
@@ -62,6 +64,18 @@ CASES = {
     "sales_clean_split": (lr.sales_clean_split, ls.SALES_CLEAN_SPLIT_SQL),
     "sales_line_revenue": (lr.sales_line_revenue, ls.SALES_LINE_REVENUE_SQL),
     "sales_totals": (lr.sales_totals, ls.SALES_ETL_SQL),
+    "api_json_records": (ur.api_json_records, us.API_JSON_RECORDS_SQL),
+    "api_response_health": (ur.api_response_health, us.API_RESPONSE_HEALTH_SQL),
+    "post_activity_counts": (ur.post_activity_counts, us.POST_ACTIVITY_COUNTS_SQL),
+    "user_activity_join": (ur.user_activity_join, us.USER_ACTIVITY_JOIN_SQL),
+    "suspicious_users": (ur.suspicious_users, us.SUSPICIOUS_USERS_SQL),
+    "first_n_users": (ur.first_n_users, us.FIRST_N_USERS_SQL),
+    "user_company_fields": (ur.user_company_fields, us.USER_COMPANY_FIELDS_SQL),
+    "activity_summary": (ur.activity_summary, us.ACTIVITY_SUMMARY_SQL),
+    "user_risk": (ur.user_risk, us.USER_RISK_SQL),
+    "user_risk_status_report": (ur.user_risk_status_report, us.USER_RISK_STATUS_REPORT_SQL),
+    "user_totals": (ur.user_totals, us.USER_TOTALS_SQL),
+    "top_risky_users": (ur.top_risky_users, us.TOP_RISKY_USERS_SQL),
 }
 
 
