@@ -19,3 +19,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(folder, name))
+
+
+def ensure_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Create an empty typed Parquet table at ``path`` unless one exists; return it."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(schema).parquet(path)
