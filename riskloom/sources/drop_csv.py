@@ -25,15 +25,21 @@ def parse_drop_lines(lines: DataFrame) -> DataFrame:
     data = lines.where(F.col("line_no") > 1).select(
         "file_name", "line_no", "landed_at", csvtext.decoded_fields("line").alias("_f"))
     j = data.join(headers, "file_name", "left")
-    fields = F.map_from_arrays(F.slice("_header", 1, F.size("_f")), F.slice("_f", 1, F.size("_header")))
-    j = j.withColumn("_m", fields).withColumn("_has_amount", F.array_contains("_header", "amount"))
-    amount_txt = F.col("_m")["amount"]
+
+    def field(name: str):
+        # Position of the first header column with this name (0 when absent); a short data
+        # line yields NULL for the missing fields.
+        pos = F.array_position("_header", F.lit(name)).cast("int")
+        return F.when(pos > 0, F.try_element_at("_f", pos))
+
+    j = j.withColumn("_has_amount", F.array_contains("_header", "amount"))
+    amount_txt = field("amount")
     amount_ok = ~F.col("_has_amount") | (amount_txt.isNotNull() & csvtext.is_decimal_text(amount_txt))
     amount = F.when(~F.col("_has_amount"), F.lit(0.0)).when(
         amount_ok, F.trim(amount_txt).cast("double"))
     return j.select("file_name", F.col("line_no").cast("int").alias("line_no"), "landed_at",
-                    F.col("_m")["transaction_id"].alias("transaction_id"), amount.alias("amount"),
-                    F.col("_m")["merchant"].alias("merchant"), F.col("_m")["timestamp"].alias("timestamp"),
+                    field("transaction_id").alias("transaction_id"), amount.alias("amount"),
+                    field("merchant").alias("merchant"), field("timestamp").alias("timestamp"),
                     amount_ok.alias("amount_ok"))
 
 

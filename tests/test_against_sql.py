@@ -8,6 +8,8 @@ import pytest
 
 from riskloom.plans import card_reports as cr
 from riskloom.plans import card_reports_sql as cs
+from riskloom.plans import file_loads as fl
+from riskloom.plans import file_loads_sql as fs
 from riskloom.plans import fraud_reports as fr
 from riskloom.plans import ledger_reports as lr
 from riskloom.plans import ledger_reports_sql as ls
@@ -76,6 +78,10 @@ CASES = {
     "user_risk_status_report": (ur.user_risk_status_report, us.USER_RISK_STATUS_REPORT_SQL),
     "user_totals": (ur.user_totals, us.USER_TOTALS_SQL),
     "top_risky_users": (ur.top_risky_users, us.TOP_RISKY_USERS_SQL),
+    "staff_csv_typed_load": (fl.staff_csv_typed_load, fs.STAFF_CSV_TYPED_LOAD_SQL),
+    "staff_master_sync": (fl.staff_master_synced, fs.STAFF_MASTER_SYNC_SQL),
+    "drop_csv_scan": (fl.drop_csv_scan, fs.DROP_CSV_SCAN_SQL),
+    "drop_file_report": (fl.drop_file_report, fs.FILE_DROP_REPORT_SQL),
 }
 
 
