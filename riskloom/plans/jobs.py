@@ -195,7 +195,19 @@ def run_api_records(spark: SparkSession, input_dir: str, output_dir: str) -> dic
             "quarantine": spark.read.parquet(f"{output_dir}/quarantine")}
 
 
+def run_fraud_model(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Train the fraud classifier, save it with its feature list, score every example and
+    report the hold-out AUC."""
+    from riskloom.plans import fraud_model as fm
+    _, scored, auc = fm.train(fm.training_examples(spark, input_dir), f"{output_dir}/model")
+    scored.write.mode("overwrite").parquet(f"{output_dir}/scores")
+    metrics = spark.createDataFrame([("holdout_auc", auc)], "metric string, value double")
+    metrics.coalesce(1).write.mode("overwrite").json(f"{output_dir}/metrics")
+    return {"scores": spark.read.parquet(f"{output_dir}/scores"), "metrics": metrics}
+
+
 JOBS = {
+    "fraud_model": run_fraud_model,
     "tiered_fraud": run_tiered_fraud,
     "high_risk_history": run_high_risk_history,
     "quality_gate": run_quality_gate,

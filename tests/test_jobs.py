@@ -48,3 +48,17 @@ def test_amount_routing_writes_one_folder_per_queue(spark, data_root, out_dir):
     queues = {r["decision"] for r in out["queues"].select("decision").distinct().collect()}
     assert queues <= {"auto_approve", "manual_review", "enhanced_verification"}
     assert out["queues"].where(F.col("decision") == "auto_approve").where("amount >= 1000").count() == 0
+
+
+def test_fraud_model_job_saves_model_and_auc(spark, data_root, out_dir):
+    out = jobs.run_fraud_model(spark, f"{data_root}/sf0.01", out_dir)
+    scores = out["scores"]
+    assert scores.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
+    assert scores.where("in_holdout").count() > 0
+    auc = out["metrics"].collect()[0]["value"]
+    held = scores.where("in_holdout").groupBy("label").count().collect()
+    if len(held) == 2 and min(r["count"] for r in held) >= 100:
+        assert auc >= 0.72
+    assert auc is not None and auc > 0.6
+    features = spark.read.json(f"{out_dir}/model_features").count()
+    assert features > 5
