@@ -101,27 +101,30 @@ def run_quality_gate(spark: SparkSession, input_dir: str, output_dir: str) -> di
             "issues": spark.read.parquet(f"{output_dir}/issues")}
 
 
-def run_staff_master_sync(spark: SparkSession, input_dir: str, output_dir: str,
-                          master_dir: str | None = None) -> dict[str, DataFrame]:
+def run_staff_master_sync(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
     """Validate staff files, quarantine rejected ones, check constraints, write a new master.
 
-    The new master goes to a fresh version folder; a constraint violation stops the write.
+    Masters are versioned folders below ``output_dir/master``: a run reads the latest version
+    (the input table ``staff_master`` on the first run) and writes the next one, so a rerun with
+    the same files produces an identical master. A constraint violation stops the write.
     """
+    from riskloom.streaming import common
     lines = read_table(spark, input_dir, "staff_feed_lines")
-    master = (spark.read.schema(STAFF_MASTER).parquet(master_dir) if master_dir
+    versions = common.slice_values(spark, f"{output_dir}/master", "version")
+    master = (spark.read.schema(STAFF_MASTER).parquet(f"{output_dir}/master/version={versions[-1]}") if versions
               else read_table(spark, input_dir, "staff_master"))
     rows, rejected = ms.accepted_rows(lines)
     rejected.select("file_name", "reason", "bad_line").write.mode("overwrite").parquet(f"{output_dir}/rejected_files")
-    new_master = ms.apply_files(master, rows)
-    staged = f"{output_dir}/staging"
-    new_master.write.mode("overwrite").parquet(staged)
+    target = (versions[-1] + 1) if versions else 1
+    staged = f"{output_dir}/staging/version={target}"
+    ms.apply_files(master, rows).write.mode("overwrite").parquet(staged)
     staged_df = spark.read.parquet(staged)
     violations = ms.master_constraints(staged_df)
     broken = violations.where(F.col("n_violations") > 0).collect()
     if broken:
         raise ValueError(f"master constraints broken: {[(r['constraint'], r['n_violations']) for r in broken]}")
-    staged_df.write.mode("overwrite").parquet(f"{output_dir}/master")
-    return {"master": spark.read.parquet(f"{output_dir}/master"), "constraints": violations,
+    staged_df.write.mode("overwrite").parquet(f"{output_dir}/master/version={target}")
+    return {"master": spark.read.parquet(f"{output_dir}/master/version={target}"), "constraints": violations,
             "rejected_files": spark.read.parquet(f"{output_dir}/rejected_files")}
 
 
@@ -161,8 +164,10 @@ def run_user_risk(spark: SparkSession, input_dir: str, output_dir: str,
     if versions:
         current = spark.read.parquet(f"{output_dir}/table/version={versions[-1]}")
         fresh = ur.merge_user_risk(current, fresh)
+    # Stored rows carry a surrogate id: kept for existing users, dense new ids for inserts.
+    fresh = ur.assign_missing_ids(fresh)
     target = (versions[-1] + 1) if versions else 1
-    fresh.select(*ur.USER_RISK_COLUMNS).write.mode("overwrite").parquet(f"{output_dir}/table/version={target}")
+    fresh.select("id", *ur.USER_RISK_COLUMNS).write.mode("overwrite").parquet(f"{output_dir}/table/version={target}")
     table = spark.read.parquet(f"{output_dir}/table/version={target}")
     return {"table": table, "status_stats": ur.status_risk_stats(table), "totals": ur.user_totals(table),
             "top_risky": ur.top_risky(table)}

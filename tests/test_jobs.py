@@ -62,3 +62,16 @@ def test_fraud_model_job_saves_model_and_auc(spark, data_root, out_dir):
     assert auc is not None and auc > 0.6
     features = spark.read.json(f"{out_dir}/model_features").count()
     assert features > 5
+
+
+def test_user_risk_job_keeps_ids_and_is_stable(spark, data_root, out_dir):
+    first = {r["user_id"]: r["id"] for r in jobs.run_user_risk(spark, f"{data_root}/sf0.001", out_dir)["table"].collect()}
+    assert sorted(first.values()) == list(range(1, len(first) + 1))
+    second = jobs.run_user_risk(spark, f"{data_root}/sf0.001", out_dir)["table"]
+    assert {r["user_id"]: r["id"] for r in second.collect()} == first
+
+
+def test_staff_sync_rerun_changes_nothing(spark, data_root, out_dir):
+    a = jobs.run_staff_master_sync(spark, f"{data_root}/sf0.001", out_dir)["master"].collect()
+    b = jobs.run_staff_master_sync(spark, f"{data_root}/sf0.001", out_dir)["master"].collect()
+    assert sorted(a) == sorted(b) and len(a) > 0
