@@ -91,3 +91,29 @@ TOP_RISKY_USERS_SQL = _RISK_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY risk_score DESC, user_id) AS INTEGER) AS rank, user_id, username, email,
        risk_score, status, activity_count
 FROM risk WHERE risk_score > 0.7 ORDER BY risk_score DESC, user_id LIMIT 10"""
+
+
+def _run_sql(cutoff: str | None, run_ts: str) -> str:
+    """One user-risk run over the rows fetched / observed up to ``cutoff`` (all when None)."""
+    body = _RISK_CTE + "SELECT * FROM risk"
+    body = body.replace("TIMESTAMP '2026-04-01 00:00:00'", f"TIMESTAMP '{run_ts}'")
+    if cutoff:
+        body = body.replace("FROM api_responses", f"FROM (SELECT * FROM api_responses WHERE fetched_at <= TIMESTAMP '{cutoff}')")
+        body = body.replace("FROM user_signals", f"FROM (SELECT * FROM user_signals WHERE observed_at <= TIMESTAMP '{cutoff}')")
+    return body
+
+
+USER_RISK_INCREMENTAL_MERGE_SQL = f"""
+WITH r1 AS ({_run_sql('2026-02-15 00:00:00', '2026-04-01 00:00:00')}),
+r2 AS ({_run_sql(None, '2026-04-02 00:00:00')})
+SELECT coalesce(r1.user_id, r2.user_id) AS user_id,
+       CASE WHEN r1.user_id IS NOT NULL THEN r1.username ELSE r2.username END AS username,
+       CASE WHEN r1.user_id IS NOT NULL THEN r1.email ELSE r2.email END AS email,
+       CASE WHEN r2.user_id IS NOT NULL THEN r2.activity_count ELSE r1.activity_count END AS activity_count,
+       CASE WHEN r2.user_id IS NOT NULL THEN r2.risk_score ELSE r1.risk_score END AS risk_score,
+       CASE WHEN r2.user_id IS NOT NULL THEN r2.status ELSE r1.status END AS status,
+       CASE WHEN r1.user_id IS NOT NULL THEN r1.company ELSE r2.company END AS company,
+       CASE WHEN r1.user_id IS NOT NULL THEN r1.created_at ELSE r2.created_at END AS created_at,
+       CASE WHEN r2.user_id IS NOT NULL THEN r2.updated_at ELSE r1.updated_at END AS updated_at
+FROM r1 FULL OUTER JOIN r2 ON r1.user_id = r2.user_id
+"""

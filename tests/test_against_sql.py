@@ -78,6 +78,7 @@ CASES = {
     "user_risk_status_report": (ur.user_risk_status_report, us.USER_RISK_STATUS_REPORT_SQL),
     "user_totals": (ur.user_totals, us.USER_TOTALS_SQL),
     "top_risky_users": (ur.top_risky_users, us.TOP_RISKY_USERS_SQL),
+    "user_risk_incremental_merge": (ur.user_risk_incremental_merge, us.USER_RISK_INCREMENTAL_MERGE_SQL),
     "staff_csv_typed_load": (fl.staff_csv_typed_load, fs.STAFF_CSV_TYPED_LOAD_SQL),
     "staff_master_sync": (fl.staff_master_synced, fs.STAFF_MASTER_SYNC_SQL),
     "drop_csv_scan": (fl.drop_csv_scan, fs.DROP_CSV_SCAN_SQL),
