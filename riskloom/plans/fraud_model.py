@@ -62,7 +62,7 @@ def training_examples(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("category"), F.lit("unknown")).alias("category"))
 
 
-def build_pipeline(max_iter: int = 20, max_depth: int = 4, seed: int = 7) -> Pipeline:
+def build_pipeline(max_iter: int = 10, max_depth: int = 4, seed: int = 7) -> Pipeline:
     indexer = StringIndexer(inputCol="category", outputCol="category_index", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=list(NUMERIC_FEATURES), outputCol="features", handleInvalid="keep")
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=max_depth,
