@@ -210,3 +210,8 @@ g AS (SELECT rule, min(o) AS o, count(*) FILTER (WHERE hit) AS flagged, count(*)
 SELECT rule, CAST(flagged AS BIGINT) AS flagged, CAST(true_pos AS BIGINT) AS true_pos,
        CASE WHEN flagged > 0 THEN true_pos / flagged END AS precision,
        CASE WHEN pos > 0 THEN true_pos / pos END AS recall FROM g ORDER BY o"""
+
+LATE_PARTNER_REPORTS_SQL = _BATCH_CTE + """
+SELECT p.batch_id, p.report_id, p.transactions, p.high_risk, p.received_at
+FROM partner_reports p JOIN bf USING (batch_id)
+WHERE p.received_at > bf.first_landed + INTERVAL 120 SECOND"""

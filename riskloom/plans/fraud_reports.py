@@ -28,6 +28,12 @@ def partner_fallback_report(spark: SparkSession, folder: str, deadline_seconds:
                               deadline_seconds)
 
 
+def late_partner_reports(spark: SparkSession, folder: str, deadline_seconds: int = 120) -> DataFrame:
+    """Partner reports received after their batch's cut-off (kept aside, never used)."""
+    return rc.late_reports(_batch_figures(spark, folder), read_table(spark, folder, "partner_reports"),
+                           deadline_seconds)
+
+
 def batch_reconciliation(spark: SparkSession, folder: str, deadline_seconds: int = 120) -> DataFrame:
     return rc.reconcile(_batch_figures(spark, folder), read_table(spark, folder, "partner_reports"),
                         deadline_seconds)

@@ -71,6 +71,12 @@ def ledger_loaded(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAUL
     return stored
 
 
+def ledger_load_rejects(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Rows the constrained load refuses, with the rule each one breaks."""
+    _, rejected = lg.constrained_load(lg.ledger_records(_ledger(spark, folder)), run_ts)
+    return rejected.select("seq", "transaction_id", "user_id", "amount", "status", "rejected_rule")
+
+
 def ledger_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return lg.status_breakdown(lg.ledger_records(_ledger(spark, folder)))
 

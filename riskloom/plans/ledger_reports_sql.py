@@ -93,3 +93,13 @@ SELECT CAST(count(*) FILTER (WHERE reason IS NULL) AS BIGINT) AS clean_rows,
        CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS rejected_rows,
        CAST(coalesce(sum(CAST(amount AS BIGINT) * CAST(quantity AS BIGINT)) FILTER (WHERE reason IS NULL), 0) AS BIGINT)
          AS total_revenue FROM c"""
+
+LEDGER_LOAD_REJECTS_SQL = _LEDGER_CTE + """
+, c AS (SELECT *, CASE WHEN transaction_id IS NULL THEN 'transaction_id_not_null'
+                       WHEN user_id IS NULL THEN 'user_id_not_null' WHEN amount IS NULL THEN 'amount_not_null'
+                       WHEN length(transaction_id) > 50 THEN 'transaction_id_length'
+                       WHEN length(user_id) > 50 THEN 'user_id_length'
+                       WHEN length(status) > 20 THEN 'status_length' END AS broken FROM l),
+ok AS (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY seq) AS rn FROM c WHERE broken IS NULL)
+SELECT seq, transaction_id, user_id, amount, status, broken AS rejected_rule FROM c WHERE broken IS NOT NULL
+UNION ALL SELECT seq, transaction_id, user_id, amount, status, 'transaction_id_unique' FROM ok WHERE rn > 1"""

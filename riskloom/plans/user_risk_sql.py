@@ -117,3 +117,7 @@ SELECT coalesce(r1.user_id, r2.user_id) AS user_id,
        CASE WHEN r2.user_id IS NOT NULL THEN r2.updated_at ELSE r1.updated_at END AS updated_at
 FROM r1 FULL OUTER JOIN r2 ON r1.user_id = r2.user_id
 """
+
+API_QUARANTINE_SQL = _OBJECTS_CTE + """
+SELECT response_id, endpoint, fetched_at, 'unparsable_body' AS reason
+FROM resp WHERE status_code = 200 AND NOT is_empty AND NOT is_parsed"""

@@ -83,6 +83,9 @@ CASES = {
     "staff_master_sync": (fl.staff_master_synced, fs.STAFF_MASTER_SYNC_SQL),
     "drop_csv_scan": (fl.drop_csv_scan, fs.DROP_CSV_SCAN_SQL),
     "drop_file_report": (fl.drop_file_report, fs.FILE_DROP_REPORT_SQL),
+    "api_quarantine": (ur.api_quarantine, us.API_QUARANTINE_SQL),
+    "ledger_load_rejects": (lr.ledger_load_rejects, ls.LEDGER_LOAD_REJECTS_SQL),
+    "late_partner_reports": (fr.late_partner_reports, cs.LATE_PARTNER_REPORTS_SQL),
 }
 
 
@@ -109,3 +112,15 @@ def test_query_matches_sql(spark, folder, name):
     rel = _duck(folder).sql(sql)
     assert df.columns == rel.columns
     assert sorted_rows(df.collect()) == sorted_rows(rel.fetchall())
+
+
+def test_added_queries_run(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    assert set(lr.ledger_load_rejects(spark, folder).columns) >= {"seq", "rejected_rule"}
+    stored = lr.ledger_loaded(spark, folder).count()
+    rejected = lr.ledger_load_rejects(spark, folder).count()
+    assert stored + rejected == lr.amount_routing(spark, folder).count()
+    late = fr.late_partner_reports(spark, folder).count()
+    recon = fr.batch_reconciliation(spark, folder).where("late").count()
+    assert late == recon
+    assert ur.api_quarantine(spark, folder).where("reason <> 'unparsable_body'").count() == 0
