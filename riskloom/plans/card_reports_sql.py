@@ -215,3 +215,10 @@ LATE_PARTNER_REPORTS_SQL = _BATCH_CTE + """
 SELECT p.batch_id, p.report_id, p.transactions, p.high_risk, p.received_at
 FROM partner_reports p JOIN bf USING (batch_id)
 WHERE p.received_at > bf.first_landed + INTERVAL 120 SECOND"""
+
+MERCHANT_HOURLY_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT seq, merchant, amount, "timestamp" FROM card_txns),
+e AS (SELECT merchant, amount, date_trunc('hour', try_strptime("timestamp", '%Y-%m-%d %H:%M:%S')) AS window_start FROM r)
+SELECT merchant, CAST(window_start AS TIMESTAMP) AS window_start, count(*) AS records,
+       CAST(sum(amount) AS BIGINT) AS amount_sum
+FROM e WHERE window_start IS NOT NULL GROUP BY merchant, window_start"""

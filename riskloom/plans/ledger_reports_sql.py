@@ -103,3 +103,6 @@ LEDGER_LOAD_REJECTS_SQL = _LEDGER_CTE + """
 ok AS (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY seq) AS rn FROM c WHERE broken IS NULL)
 SELECT seq, transaction_id, user_id, amount, status, broken AS rejected_rule FROM c WHERE broken IS NOT NULL
 UNION ALL SELECT seq, transaction_id, user_id, amount, status, 'transaction_id_unique' FROM ok WHERE rn > 1"""
+
+LEDGER_RULE_TOTALS_SQL = "WITH " + _RULE_COUNTS.format(src="ledger_rows") + """
+SELECT CAST(rule_no AS INTEGER) AS rule_no, CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM msgs"""
