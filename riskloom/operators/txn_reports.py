@@ -208,11 +208,22 @@ def alert_threshold(records: DataFrame, target: float = 0.05) -> DataFrame:
         F.when(F.col("N") > 0, F.col("alerts").cast("double") / F.col("N")).alias("share"))
 
 
-def distinct_users_by_merchant(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact records and HyperLogLog++ distinct users per merchant."""
-    return records.groupBy("merchant").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("user_id", rsd).alias("distinct_users"))
+def distinct_users_by_merchant(records: DataFrame, method: str = "exact", rsd: float = 0.01) -> DataFrame:
+    """Records and distinct users per merchant.
+
+    ``exact`` (default) aggregates distinct (merchant, user) pairs first and counts them per
+    merchant: two hash aggregates whose shuffle is bounded by the number of distinct pairs, and a
+    hot merchant's pairs still spread over many tasks. ``sketch`` keeps a HyperLogLog++ buffer
+    per merchant instead; at 1% error each buffer is about 20 KB, so with a long tail of
+    merchants the partial buffers (partitions x merchants) outweigh the pairs.
+    """
+    if method == "sketch":
+        return records.groupBy("merchant").agg(
+            F.count(F.lit(1)).alias("records"),
+            F.approx_count_distinct("user_id", rsd).alias("distinct_users"))
+    pairs = records.groupBy("merchant", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("merchant").agg(F.sum("n").cast("long").alias("records"),
+                                         F.count("user_id").alias("distinct_users"))
 
 
 def amount_quantiles(tiered: DataFrame, accuracy: int = 10_000) -> DataFrame:

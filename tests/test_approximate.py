@@ -61,3 +61,12 @@ def test_top_merchants_meet_share_bounds(spark, data_root):
             assert m not in got
     for m, est in got.items():
         assert abs(est - counts[m]) <= 0.001 * n
+
+
+def test_distinct_users_sketch_within_tolerance(spark, data_root):
+    from riskloom.operators import txn_reports as rep
+    rec = tx.txn_records(read_table(spark, _folder(data_root), "card_txns"), columns=["seq", "merchant", "user_id"])
+    sketch = {r["merchant"]: r["distinct_users"] for r in rep.distinct_users_by_merchant(rec, "sketch").collect()}
+    exact = {r["merchant"]: r["distinct_users"] for r in rep.distinct_users_by_merchant(rec).collect()}
+    assert sketch.keys() == exact.keys()
+    assert all(abs(sketch[m] - u) <= max(0.05 * u, 2) for m, u in exact.items())
