@@ -39,7 +39,8 @@ def training_examples(spark: SparkSession, folder: str) -> DataFrame:
     rec = rec.join(reg, rec["merchant"] == reg["_rm"], "left").drop("_rm")
     latest = fl.latest_record_per_id(rec)
     labels = fl.latest_reports(read_table(spark, folder, "fraud_reports")).select("transaction_id", "confirmed")
-    ex = latest.join(labels, "transaction_id")
+    ex = latest.join(labels.withColumnRenamed("transaction_id", "_tid"),
+                     F.col("transaction_id").eqNullSafe(F.col("_tid"))).drop("_tid")
     ev = timefmt.parse_event_time("timestamp")
     return ex.select(
         "transaction_id",

@@ -45,8 +45,8 @@ def fraud_report_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def merchant_fraud_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Per merchant: volume, spend, mean score, velocity hits, registry status, reports."""
-    rec = tx.txn_records(_cards(spark, folder), columns=["seq", "batch_id", "transaction_id", "amount", "merchant"])
-    rec = tx.with_velocity(tx.with_risk_score(rec, cents=True))
+    base = tx.txn_records(_cards(spark, folder), columns=["seq", "batch_id", "transaction_id", "amount", "merchant"])
+    rec = tx.with_velocity(tx.with_risk_score(base, cents=True))
     main = rec.groupBy("merchant").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.col("amount").cast("long")).alias("amount_sum"),
@@ -56,7 +56,12 @@ def merchant_fraud_scorecard(spark: SparkSession, folder: str) -> DataFrame:
                        (numeric.mean_double(F.col("_cents"), F.col("_scored")) / 100.0).alias("avg_score"),
                        "velocity_records")
     latest = fl.latest_reports(read_table(spark, folder, "fraud_reports")).select("transaction_id", "confirmed")
-    pairs = rec.select("merchant", "transaction_id").distinct().join(latest, "transaction_id")
+    # Pairs come straight from the de-duplicated records (no velocity join needed), and the
+    # null-safe key adds no filter to the scan, so the de-duplication exchange is reused.
+    pairs = base.select("merchant", "transaction_id").distinct().alias("_p")
+    lt = latest.alias("_l")
+    pairs = pairs.join(lt, F.col("_p.transaction_id").eqNullSafe(F.col("_l.transaction_id"))).select(
+        "_p.merchant", "_l.confirmed")
     rep = pairs.groupBy("merchant").agg(F.count(F.lit(1)).alias("reported"),
                                         F.count_if("confirmed").alias("confirmed")).alias("_rep")
     registry = (read_table(spark, folder, "merchant_registry")
@@ -72,9 +77,12 @@ def merchant_fraud_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def labeled_latest_records(spark: SparkSession, folder: str) -> DataFrame:
     """The flags of each transaction id's latest record, joined to its current report outcome."""
-    flags = fl.latest_record_per_id(tx.tiered_records(_cards(spark, folder), columns=tx.TIERED_INPUT))
-    labels = fl.latest_reports(read_table(spark, folder, "fraud_reports")).select("transaction_id", "confirmed")
-    return flags.join(labels, "transaction_id")
+    flags = fl.latest_record_per_id(tx.tiered_records(_cards(spark, folder), columns=tx.TIERED_INPUT)).alias("_f")
+    labels = fl.latest_reports(read_table(spark, folder, "fraud_reports")).select(
+        F.col("transaction_id").alias("_tid"), "confirmed")
+    # A null-safe key infers no filter into the records' subtree, which keeps its de-duplication
+    # exchange shared with the velocity count.
+    return flags.join(labels, F.col("_f.transaction_id").eqNullSafe(F.col("_tid"))).drop("_tid")
 
 
 def fraud_rule_precision(spark: SparkSession, folder: str) -> DataFrame:
