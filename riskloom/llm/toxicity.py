@@ -78,9 +78,9 @@ class ToxicityModel:
 
     def features(self, texts: list[str | None], memo: dict[str, float]) -> np.ndarray:
         """Per text: its strongest distinct words' evidence, descending, and its log length."""
-        split = [(text or "").lower().split() for text in texts]
         out = np.zeros((len(texts), TELLING_WORDS + 1))
-        for row, words in enumerate(split):
+        for row, text in enumerate(texts):
+            words = (text or "").lower().split()
             distinct = set(words)
             new = [word for word in distinct if word not in memo]
             if new:
