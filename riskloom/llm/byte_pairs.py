@@ -15,9 +15,12 @@ import re
 from collections.abc import Iterator
 from functools import cache
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from riskloom.llm.storage import table
 
@@ -26,6 +29,7 @@ RANKS = "byte_bpe_50k.tiktoken"
 LEAF_CHARS = 16_384
 LEAF_TOKENS = 65_536
 FIRST_WINDOW = 64
+PART_ROWS = 64
 SETTLED = re.compile(r"(?<=\S)(?= )")
 
 
@@ -86,43 +90,58 @@ def encoder(ranks: bytes, leaf_chars: int) -> TreeEncoder:
     return TreeEncoder(ranks, leaf_chars)
 
 
-def bpe_columns(spark: SparkSession, ranks_path: str, leaf_chars: int = LEAF_CHARS):
-    """Two functions on columns: text to token ids, and token ids to bytes.
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small parts of batches, so that a worker holds the results of few texts at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, PART_ROWS):
+            yield batch.slice(at, PART_ROWS)
 
-    NULL and empty texts have no tokens; no tokens decode to no bytes. The rank file is read here,
-    on the driver, and sent to the tasks: its size does not depend on the data.
-    """
+
+def read_ranks(spark: SparkSession, ranks_path: str) -> Broadcast:
+    """The rank file, read on the driver for all tasks: its size does not depend on the data."""
     with open(ranks_path, "rb") as file:
-        ranks = spark.sparkContext.broadcast(file.read())
+        return spark.sparkContext.broadcast(file.read())
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tree = encoder(ranks.value, leaf_chars)
-        for texts in batches:
-            yield pd.Series([tree.encode(text or "") for text in texts])
 
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def with_tokens(docs: DataFrame, ranks_path: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+    """``docs`` with ``tokens``, the ids of column ``text``, in that column's place.
+
+    NULL and empty texts have no tokens. Other columns are kept; one called tokens is replaced.
+    """
+    ranks = read_ranks(docs.sparkSession, ranks_path)
+    kept = docs.drop("tokens").select(*[name for name in docs.columns if name not in ("text", "tokens")], "text")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = encoder(ranks.value, leaf_chars)
-        for ids in batches:
-            yield pd.Series([tree.decode([] if tokens is None else tokens.tolist()) for tokens in ids])
+        for part in in_parts(batches):
+            ids = [np.array(tree.encode(text or ""), np.int32) for text in part["text"].to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], tokens], [*part.schema.names[:-1], "tokens"])
+
+    schema = StructType([*kept.schema.fields[:-1], StructField("tokens", ArrayType(IntegerType()))])
+    return kept.mapInArrow(encode, schema)
+
 
-    return encode, decode
+def with_decoded(coded: DataFrame, ranks_path: str) -> DataFrame:
+    """``coded`` with ``decoded``, the bytes that its ``tokens`` stand for; none if these are NULL."""
+    ranks = read_ranks(coded.sparkSession, ranks_path)
 
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = encoder(ranks.value, LEAF_CHARS)
+        for part in in_parts(batches):
+            found = pa.array([tree.decode(tokens or []) for tokens in part["tokens"].to_pylist()], pa.binary())
+            yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, "decoded"])
 
-def with_tokens(docs: DataFrame, ranks_path: str, text: str | Column = "text") -> DataFrame:
-    """``docs`` with a column ``tokens`` of token ids."""
-    encode, _ = bpe_columns(docs.sparkSession, ranks_path)
-    return docs.withColumn("tokens", encode(text))
+    return coded.mapInArrow(decode, StructType([*coded.schema.fields, StructField("decoded", BinaryType())]))
 
 
 def encoding_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of each text, encoded and decoded again."""
-    encode, decode = bpe_columns(docs.sparkSession, ranks_path)
-    coded = docs.select("doc_id", encode("text").alias("tokens"))
-    return coded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                        F.sha2(decode("tokens"), 256).alias("decoded_sha256"))
+    both = with_decoded(with_tokens(docs.select("doc_id", "text"), ranks_path), ranks_path)
+    return both.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
