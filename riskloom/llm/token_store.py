@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import cache, lru_cache
@@ -80,12 +81,11 @@ class PieceEncoder:
         try:
             return self.piece(first) + b"".join([memo[word] for word in rest])
         except KeyError:
-            pass
-        if any(not word or word[-1].isspace() for word in (first, *rest)):
+            new = [word for word in set(rest) if word not in memo]
+        if first[-1:].isspace() or any(not word or word[-1].isspace() for word in new):
             return b"".join(map(self.piece, SETTLED.split(text)))
-        for word in rest:
-            if word not in memo:
-                memo[word] = self.piece(" " + word)
+        for word in new:
+            memo[word] = self.piece(" " + word)
         return self.piece(first) + b"".join([memo[word] for word in rest])
 
     def piece(self, piece: str) -> bytes:
@@ -95,10 +95,11 @@ class PieceEncoder:
             spelt = piece.encode().decode("latin-1").translate(self.letters)
             ids = [token.id for token in self.tokenizer.model.tokenize(spelt)]
         elif marked := WORD_AND_MARKS.fullmatch(piece):
-            return self.piece(marked[1]) + self.marks(marked[2])
+            word = self.memo.get(marked[1][1:]) if piece[0] == " " else None
+            return (word or self.piece(marked[1])) + self.marks(marked[2])
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     @lru_cache(10_000)
     def marks(self, marks: str) -> bytes:
