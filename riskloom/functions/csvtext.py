@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Split at a comma followed by an even number of double quotes up to the end of the line.
-_SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_QUOTED = r'^"((?:[^"]|"")*)"$'
+# A field with the comma before it: plain text and quoted parts, in which commas don't count.
+# Repetition is possessive: it never has to go back, and takes no stack however long a field is.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|$))*+)'
+_QUOTED = r'^"((?:[^"]++|"")*+)"$'
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
@@ -23,7 +24,7 @@ def _col(c: str | Column) -> Column:
 
 def split_fields(line: str | Column) -> Column:
     """The raw (still quoted) fields of a line as an array of strings."""
-    return F.split(_col(line), _SPLIT_OUTSIDE_QUOTES, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(_FIELD), F.lit(1))
 
 
 def decode_field(raw: Column) -> Column:

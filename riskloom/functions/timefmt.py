@@ -15,6 +15,9 @@ def _col(c: str | Column) -> Column:
 
 def parse_event_time(text: str | Column, fmt: str = EVENT_TIME_FORMAT) -> Column:
     """Text to ``timestamp_ntz``; NULL for NULL or any text not in ``fmt`` (never raises)."""
+    if fmt == EVENT_TIME_FORMAT:  # read without a time zone, so no session setting can shift it
+        written = _col(text).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+        return F.when(written, _col(text).try_cast("timestamp_ntz"))
     parsed = F.try_to_timestamp(_col(text), F.lit(fmt))
     return parsed.cast("timestamp_ntz")
 

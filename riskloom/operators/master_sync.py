@@ -50,7 +50,6 @@ def master_constraints(master: DataFrame) -> DataFrame:
     wide = master.agg(
         (F.count(F.lit(1)) - F.count_distinct("serial_number")).alias("serial_number_unique"),
         F.count_if(F.col("serial_number").isNull()).alias("serial_number_not_null"),
-        F.count_if(F.col("company_name").isNull()).alias("company_name_not_null"),
-        F.count_if(F.col("employee_markme").isNull()).alias("employee_markme_not_null"))
+        F.count_if(F.col("company_name").isNull()).alias("company_name_not_null"))
     return unpivot_counts(wide, ["serial_number_unique", "serial_number_not_null",
-                                 "company_name_not_null", "employee_markme_not_null"])
+                                 "company_name_not_null"])

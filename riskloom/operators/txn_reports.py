@@ -100,10 +100,12 @@ def headline_kpis(tiered: DataFrame) -> DataFrame:
 
 
 def expected_fraud_by_merchant(records: DataFrame, rate: float = 0.05) -> DataFrame:
-    """Per merchant ``txn_count * rate`` plus a grand-total row (``is_total``), via ROLLUP."""
-    r = records.rollup("merchant").agg(F.count(F.lit(1)).alias("txn_count"),
-                                       F.grouping("merchant").alias("_g"))
-    return r.select("merchant", (F.col("_g") == 1).alias("is_total"), "txn_count",
+    """Per merchant ``txn_count * rate`` plus a grand-total row (``is_total``), also without records."""
+    each = records.groupBy("merchant").agg(F.count(F.lit(1)).alias("txn_count"))
+    total = each.agg(F.coalesce(F.sum("txn_count"), F.lit(0)).alias("txn_count"))
+    r = each.withColumn("is_total", F.lit(False)).unionByName(
+        total.select(F.lit(None).cast("string").alias("merchant"), "txn_count", F.lit(True).alias("is_total")))
+    return r.select("merchant", "is_total", "txn_count",
                     (F.col("txn_count").cast("double") * F.lit(float(rate))).alias("expected_fraud"))
 
 

@@ -37,8 +37,8 @@ DEFAULT_RUN_TS = dt.datetime(2026, 4, 1, 0, 0, 0)
 
 
 def _csv(df: DataFrame, path: str) -> None:
-    """One CSV file with a header (quotes doubled inside fields), replacing the folder."""
-    (df.coalesce(1).write.mode("overwrite").option("header", True).option("escape", '"')
+    """CSV part files with headers (quotes doubled inside fields), written in parallel, replacing the folder."""
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
@@ -95,8 +95,9 @@ def run_quality_gate(spark: SparkSession, input_dir: str, output_dir: str) -> di
     rules.write.mode("overwrite").parquet(f"{output_dir}/rules")
     verdict.write.mode("overwrite").parquet(f"{output_dir}/verdict")
     issues.write.mode("overwrite").parquet(f"{output_dir}/issues")
-    if spark.read.parquet(f"{output_dir}/verdict").first()["verdict"] == "quality_passed":
-        stored.write.mode("overwrite").parquet(f"{output_dir}/processed")
+    passed = spark.read.parquet(f"{output_dir}/verdict").first()["verdict"] == "quality_passed"
+    # A failed gate leaves an empty table, never the rows of an earlier run.
+    stored.where(F.lit(passed)).write.mode("overwrite").parquet(f"{output_dir}/processed")
     return {"rules": spark.read.parquet(f"{output_dir}/rules"), "verdict": spark.read.parquet(f"{output_dir}/verdict"),
             "issues": spark.read.parquet(f"{output_dir}/issues")}
 
@@ -185,9 +186,9 @@ def run_partner_fallback(spark: SparkSession, input_dir: str, output_dir: str,
 
 
 def run_amount_routing(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
-    """One output folder per decision queue (``decision=...``)."""
+    """One output folder per decision queue (``decision=...``); rows without an amount go to ``no_amount``."""
     routed = lg.route_by_amount(lg.ledger_records(read_table(spark, input_dir, "ledger_rows")))
-    routed.where(F.col("decision").isNotNull()).write.mode("overwrite").partitionBy("decision") \
+    routed.withColumn("decision", F.coalesce("decision", F.lit("no_amount"))).write.mode("overwrite").partitionBy("decision") \
         .parquet(f"{output_dir}/queues")
     return {"queues": spark.read.parquet(f"{output_dir}/queues")}
 

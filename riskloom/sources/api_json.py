@@ -11,12 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OK_STATUS = 200
+_END_MARK = "end of body"
 
 
 def _objects(body: str | Column = "body") -> Column:
-    """The body as an array of variants; NULL unless it is a valid JSON array."""
+    """The body as an array of variants; NULL unless it is one valid JSON array and nothing else.
+
+    The parser stops at the end of the first value. The body is therefore read as the first of two
+    elements: text after its array breaks the outer one or moves the end mark.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_variant_get(F.try_parse_json(b), "$", "array<variant>")
+    both = F.try_parse_json(F.concat(F.lit("["), b, F.lit(f',"{_END_MARK}"]')))
+    whole = ((F.size(F.try_variant_get(both, "$", "array<variant>")) == 2)
+             & (F.try_variant_get(both, "$[1]", "string") == _END_MARK))
+    return F.when(whole, F.try_variant_get(both, "$[0]", "array<variant>"))
 
 
 def classify_bodies(responses: DataFrame) -> DataFrame:

@@ -36,17 +36,20 @@ def test_high_risk_history_rerun_is_stable(spark, data_root, out_dir):
 
 
 def test_quality_gate_blocks_processing_on_failure(spark, data_root, out_dir):
+    spark.range(3).write.parquet(f"{out_dir}/processed")  # made-up rows of an earlier run
     out = jobs.run_quality_gate(spark, f"{data_root}/sf0.001", out_dir)
-    verdict = out["verdict"].collect()[0]["verdict"]
-    processed = spark.sparkContext._jvm.java.io.File(f"{out_dir}/processed").exists()
-    assert processed == (verdict == "quality_passed")
+    assert out["verdict"].collect()[0]["verdict"] == "quality_failed"
+    assert spark.read.parquet(f"{out_dir}/processed").count() == 0
     assert out["rules"].count() == 7
 
 
 def test_amount_routing_writes_one_folder_per_queue(spark, data_root, out_dir):
     out = jobs.run_amount_routing(spark, f"{data_root}/sf0.001", out_dir)
     queues = {r["decision"] for r in out["queues"].select("decision").distinct().collect()}
-    assert queues <= {"auto_approve", "manual_review", "enhanced_verification"}
+    assert queues <= {"auto_approve", "manual_review", "enhanced_verification", "no_amount"}
+    records = spark.read.parquet(f"{data_root}/sf0.001/ledger_rows.parquet").select("seq", "amount").distinct()
+    assert out["queues"].count() == records.count()
+    assert out["queues"].where("decision = 'no_amount'").count() == records.where("amount is null").count() > 0
     assert out["queues"].where(F.col("decision") == "auto_approve").where("amount >= 1000").count() == 0
 
 
