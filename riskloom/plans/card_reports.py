@@ -73,7 +73,7 @@ def amount_threshold_flags(spark: SparkSession, folder: str, threshold: float =
                       scoring.amount_over("amount", threshold).alias("is_fraud"))
 
 
-def fraud_alerts(spark: SparkSession, folder: str, recipient: str = "fraud-team@example.com",
+def fraud_alerts(spark: SparkSession, folder: str, recipient: str,
                  threshold: float = 5000) -> DataFrame:
     """One alert row per record over ``threshold``; the rows are the alerts (nothing is sent)."""
     if not recipient:
@@ -137,8 +137,7 @@ def dedupe_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 def latest_transaction_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Per transaction_id the record with the greatest seq, plus its number of versions.
 
-    ``max_by`` over a struct keeps this one hash aggregate (no window sort), and its partial
-    aggregation keeps a heavily corrected id from gathering all its rows in one task.
+    ``max_by`` needs no window over all versions of an id, and its partial aggregation keeps a heavily corrected id from gathering all its rows in one task.
     """
     rec = tx.txn_records(_cards(spark, folder))
     cols = ["seq", "batch_id", "amount", "merchant", "user_id", "timestamp", "landed_at"]

@@ -87,13 +87,25 @@ def train(examples: DataFrame, model_path: str | None = None) -> tuple[PipelineM
     scored = model.transform(examples).select(
         "transaction_id", "in_holdout", F.col("label_bool").alias("label"),
         vector_to_array("probability")[1].alias("score"))
-    held = scored.where(F.col("in_holdout")).select("score", F.col("label").cast("double").alias("label"))
-    counts = held.agg(F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n")).first()
+    return model, scored, holdout_metrics(scored).first()["auc"]
+
+
+def holdout_metrics(scored: DataFrame) -> DataFrame:
+    """One row: examples in and outside the hold-out, its class counts, and the area under its ROC curve.
+
+    ``scored`` has in_holdout, label and score. Every distinct score is a point of the curve, so
+    equal scores count half. The area is NULL if the hold-out lacks a class.
+    """
+    held = F.col("in_holdout")
+    counts = scored.agg(F.count_if(~held).alias("train_rows"), F.count_if(held).alias("holdout_rows"),
+                        F.count_if(held & F.col("label")).alias("holdout_confirmed"),
+                        F.count_if(held & ~F.col("label")).alias("holdout_rejected")).first()
     auc = None
-    if counts["p"] > 0 and counts["n"] > 0:
-        auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
-                                            metricName="areaUnderROC").evaluate(held)
-    return model, scored, auc
+    if counts["holdout_confirmed"] and counts["holdout_rejected"]:
+        auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0).evaluate(
+            scored.where(held).select("score", F.col("label").cast("double").alias("label")))
+    return scored.sparkSession.createDataFrame(
+        [(*counts, auc)], "train_rows long, holdout_rows long, holdout_confirmed long, holdout_rejected long, auc double")
 
 
 def materialize(examples: DataFrame) -> DataFrame:
@@ -119,3 +131,8 @@ def fraud_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     out = model.transform(examples)
     return out.select("transaction_id", "in_holdout", F.col("label_bool").alias("label"),
                       vector_to_array("probability")[1].alias("score"))
+
+
+def fraud_model_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the classifier ranks reported transactions that it did not learn from."""
+    return holdout_metrics(fraud_model_scores(spark, folder))

@@ -1,9 +1,9 @@
 """End-to-end batch jobs that write their outputs.
 
 Each ``run_*`` job reads its input tables from ``input_dir``, writes everything below
-``output_dir`` (replacing what a previous run wrote there, never appending), and returns a small
-dict of the report DataFrames it produced. Reports are computed from the written outputs, so a
-rerun on the same input leaves the same files behind.
+``output_dir`` and returns a small dict of the report DataFrames it produced. Reports are computed
+from the written outputs. A run replaces what a previous one wrote; only stored tables (history,
+master, user risk, ledger) are carried on, and a rerun on the same input leaves them as they are.
 
 Run from the command line::
 
@@ -139,10 +139,8 @@ def run_sales_etl(spark: SparkSession, input_dir: str, output_dir: str) -> dict[
 
 def run_ledger_load_report(spark: SparkSession, input_dir: str, output_dir: str,
                            run_ts: dt.datetime = DEFAULT_RUN_TS) -> dict[str, DataFrame]:
-    stored, rejected = lg.constrained_load(lg.ledger_records(read_table(spark, input_dir, "ledger_rows")), run_ts)
-    stored.write.mode("overwrite").parquet(f"{output_dir}/ledger")
-    rejected.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
-    table = spark.read.parquet(f"{output_dir}/ledger")
+    """Add the delivered rows to the stored ledger, quarantine the refused ones, and report on the whole ledger."""
+    table = lg.append_load(lg.ledger_records(read_table(spark, input_dir, "ledger_rows")), output_dir, run_ts)
     with_seq = table.withColumn("seq", F.col("id"))
     return {
         "ledger": table,
@@ -170,7 +168,8 @@ def run_user_risk(spark: SparkSession, input_dir: str, output_dir: str,
     target = (versions[-1] + 1) if versions else 1
     fresh.select("id", *ur.USER_RISK_COLUMNS).write.mode("overwrite").parquet(f"{output_dir}/table/version={target}")
     table = spark.read.parquet(f"{output_dir}/table/version={target}")
-    return {"table": table, "status_stats": ur.status_risk_stats(table), "totals": ur.user_totals(table),
+    stats = ur.status_risk_stats(table)
+    return {"table": table, "status_breakdown": stats.select("status", "count", "avg_risk"), "status_stats": stats, "totals": ur.user_totals(table),
             "top_risky": ur.top_risky(table)}
 
 
@@ -233,7 +232,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input", required=True, help="folder holding the input tables")
     parser.add_argument("--output", required=True, help="folder the job writes below")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"riskloom-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"riskloom-{args.job}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
     for name, df in JOBS[args.job](spark, args.input, args.output).items():
         print(f"== {name}")
         df.show(20, truncate=False)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import ledger as lg
 from riskloom.operators import quality as q
 from riskloom.operators import sales as sl
+from riskloom.session import scratch_path
 from riskloom.sources.tables import read_table
 
 # Default load time stamped on rows when the caller gives none (the run's logical time).
@@ -73,7 +74,7 @@ def ledger_loaded(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAUL
 
 def ledger_load_rejects(spark: SparkSession, folder: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Rows the constrained load refuses, with the rule each one breaks."""
-    _, rejected = lg.constrained_load(lg.ledger_records(_ledger(spark, folder)), run_ts)
+    _, rejected = lg.checked_rows(lg.ledger_records(_ledger(spark, folder)))
     return rejected.select("seq", "transaction_id", "user_id", "amount", "status", "rejected_rule")
 
 
@@ -110,3 +111,14 @@ def sales_line_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_totals(spark: SparkSession, folder: str) -> DataFrame:
     return sl.revenue_totals(sl.with_clean_reason(_sales(spark, folder)))
+
+
+def ledger_appended(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.datetime(2026, 2, 15),
+                    first_ts: dt.datetime = dt.datetime(2026, 2, 15),
+                    second_ts: dt.datetime = dt.datetime(2026, 4, 15)) -> DataFrame:
+    """The ledger after two deliveries: rows created before ``cutoff``, then all others."""
+    records = lg.ledger_records(_ledger(spark, folder))
+    early = F.coalesce(F.col("created_at") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"), F.lit(False))
+    path = scratch_path(spark, "ledger")
+    lg.append_load(records.where(early), path, first_ts)
+    return lg.append_load(records.where(~early), path, second_ts)

@@ -106,3 +106,15 @@ UNION ALL SELECT seq, transaction_id, user_id, amount, status, 'transaction_id_u
 
 LEDGER_RULE_TOTALS_SQL = "WITH " + _RULE_COUNTS.format(src="ledger_rows") + """
 SELECT CAST(rule_no AS INTEGER) AS rule_no, CAST(v AS BIGINT) AS violations, v = 0 AS passed FROM msgs"""
+
+LEDGER_APPEND_SQL = """
+WITH one AS (SELECT DISTINCT ON (seq) *, CASE WHEN created_at < TIMESTAMP '2026-02-15' THEN 1 ELSE 2 END AS load
+             FROM ledger_rows ORDER BY seq),
+won AS (SELECT * FROM one
+        WHERE transaction_id IS NOT NULL AND user_id IS NOT NULL AND amount IS NOT NULL
+          AND length(transaction_id) <= 50 AND length(user_id) <= 50 AND coalesce(length(status), 0) <= 20
+        QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY load, seq) = 1)
+SELECT row_number() OVER (ORDER BY load, seq) AS id, transaction_id, user_id, amount, merchant_id, risk_score, status,
+       CASE load WHEN 1 THEN TIMESTAMP '2026-02-15' ELSE TIMESTAMP '2026-04-15' END AS created_at
+FROM won
+"""

@@ -127,7 +127,7 @@ def user_fields(objects: DataFrame) -> DataFrame:
 
 
 def earliest_users(fields: DataFrame) -> DataFrame:
-    """Per user id the fields of its earliest object (a hash aggregate with ``min_by``)."""
+    """Per user id the fields of its earliest object (``min_by``)."""
     cols = [c for c in fields.columns if c not in ("id", "order_key")]
     g = fields.groupBy("id").agg(F.min_by(F.struct(*cols), F.col("order_key")).alias("_u"),
                                  F.min("order_key").alias("order_key"))

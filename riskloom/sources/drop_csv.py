@@ -18,8 +18,11 @@ DROP_COLUMNS = ("transaction_id", "amount", "merchant", "timestamp")
 HIGH_AMOUNT_ABOVE = 5000
 
 
-def parse_drop_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with named fields, ``amount`` as double and ``amount_ok``."""
+def parse_drop_lines(lines: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Data lines with named fields, ``amount`` as double and ``amount_ok``.
+
+    Empty text fields are NULL, or with ``keep_empty`` the empty string; missing ones are always NULL.
+    """
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name", csvtext.decoded_fields("line").alias("_header"))
     data = lines.where(F.col("line_no") > 1).select(
@@ -30,7 +33,8 @@ def parse_drop_lines(lines: DataFrame) -> DataFrame:
         # Position of the first header column with this name (0 when absent); a short data
         # line yields NULL for the missing fields.
         pos = F.array_position("_header", F.lit(name)).cast("int")
-        return F.when(pos > 0, F.try_element_at("_f", pos))
+        value = F.try_element_at("_f", pos)
+        return F.when((pos > 0) & (pos <= F.size("_f")), F.coalesce(value, F.lit("")) if keep_empty else value)
 
     j = j.withColumn("_has_amount", F.array_contains("_header", "amount"))
     amount_txt = field("amount")
@@ -64,9 +68,9 @@ def file_status(lines: DataFrame, parsed: DataFrame) -> DataFrame:
         "bad_line")
 
 
-def typed_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def typed_rows(lines: DataFrame, keep_empty: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(rows, failed_files)``: typed data lines of files that parsed, and the failed files."""
-    parsed = parse_drop_lines(lines)
+    parsed = parse_drop_lines(lines, keep_empty)
     status = file_status(lines, parsed)
     failed = status.where(F.col("status") == "failed")
     rows = parsed.join(failed.select("file_name"), "file_name", "left_anti").select(

@@ -38,7 +38,7 @@ def parse_staff_lines(lines: DataFrame) -> DataFrame:
         F.when(n == 5, F.trim(leave_txt).try_cast("int")).alias("leave"))
 
 
-_REASONS = ("field_count", "serial_number", "leave", "conflicting_serial")
+_REASONS = ("field_count", "serial_number", "leave", "serial_conflict")
 
 
 def _reason_code(reason: str | None = None):
@@ -59,35 +59,35 @@ def _decode_reason(code):
 def file_verdicts(lines: DataFrame, parsed: DataFrame, check_conflicts: bool) -> DataFrame:
     """One row per file: landed_at, accepted, reason and first bad line.
 
-    With ``check_conflicts`` two different rows sharing a serial_number also reject the file
-    (identical rows collapse and are fine). Bad lines are found with conditional aggregates
-    rather than filters, so the CSV decoding is evaluated once per line.
+    With ``check_conflicts`` a row that differs from an earlier one with its serial_number is bad
+    too (identical rows are fine).
     """
     files = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
     first_bad = F.min(F.when(F.col("bad_reason").isNotNull(),
                              F.col("line_no").cast("long") * 8 + _reason_code()))
     bad = parsed.groupBy("file_name").agg(first_bad.alias("_b"))
+    if check_conflicts:
+        contents = (parsed.where(F.col("bad_reason").isNull()).groupBy("file_name", *STAFF_FIELDS)
+                    .agg(F.min("line_no").alias("_line")))
+        first = contents.groupBy("file_name", "serial_number").agg(
+            F.min("_line").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        conflicts = (contents.join(first, ["file_name", "serial_number"]).where("_line > _first").groupBy("file_name")
+                     .agg((F.min("_line").cast("long") * 8 + _REASONS.index("serial_conflict") + 1).alias("_c")))
+        bad = bad.join(conflicts, "file_name", "left").select("file_name", F.least("_b", "_c").alias("_b"))
     out = files.join(bad, "file_name", "left").select(
         "file_name", "landed_at", _decode_reason(F.col("_b") % 8).alias("reason"),
-        (F.col("_b") / 8).cast("int").alias("bad_line"))
-    if check_conflicts:
-        good = F.col("bad_reason").isNull()
-        content = F.when(good, F.xxhash64("company_name", "employee_markme", "description", "leave",
-                                          F.col("company_name").isNull(), F.col("employee_markme").isNull(),
-                                          F.col("description").isNull(), F.col("leave").isNull()))
-        conflicts = (parsed.groupBy("file_name", "serial_number")
-                     .agg(F.min(content).alias("_lo"), F.max(content).alias("_hi"),
-                          F.min(F.when(good, F.col("line_no"))).alias("_line"))
-                     .where(F.col("_lo") != F.col("_hi"))
-                     .groupBy("file_name").agg(F.min("_line").alias("_conflict_line")))
-        out = out.join(conflicts, "file_name", "left").select(
-            "file_name", "landed_at",
-            F.coalesce(F.col("reason"), F.when(F.col("_conflict_line").isNotNull(), F.lit("conflicting_serial")))
-            .alias("reason"),
-            F.coalesce(F.col("bad_line"), F.col("_conflict_line")).alias("bad_line"))
+        F.floor(F.col("_b") / 8).cast("int").alias("bad_line"))
     return out.withColumn("accepted", F.col("reason").isNull())
 
 
+def rejected_files(lines: DataFrame) -> DataFrame:
+    """(file_name, reason, line_no, line) of each file that is rejected whole: its first bad line."""
+    bad = file_verdicts(lines, parse_staff_lines(lines), check_conflicts=True).where(~F.col("accepted")).select(
+        "file_name", "reason", F.col("bad_line").alias("line_no"))
+    texts = lines.select("file_name", F.col("line_no").cast("int").alias("line_no"), "line")
+    return bad.join(texts, ["file_name", "line_no"]).select("file_name", "reason", "line_no", "line").distinct()
+
+
 def typed_load(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(rows, rejected_files)``: every data line of accepted files, and the rejected files."""
     parsed = parse_staff_lines(lines)

@@ -30,7 +30,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--archive", help="archive folder for processed files (drops job)")
     p.add_argument("--poll", action="store_true", help="keep running instead of stopping when caught up")
     a = p.parse_args(argv)
-    spark = SparkSession.builder.appName(f"riskloom-stream-{a.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"riskloom-stream-{a.job}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
     now = not a.poll
     if a.job == "tiered":
         transactions.tiered_scoring(spark, a.landing, a.output, a.checkpoint, a.store, now)

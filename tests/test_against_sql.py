@@ -2,6 +2,7 @@
 
 import glob
 import os
+from functools import partial
 
 import duckdb
 import pytest
@@ -27,7 +28,7 @@ CASES = {
     "registry_blacklist_flags": (cr.registry_blacklist_flags, cs.REGISTRY_BLACKLIST_FLAGS_SQL),
     "combined_fraud_flags": (cr.combined_fraud_flags, cs.COMBINED_FRAUD_FLAGS_SQL),
     "amount_threshold_flags": (cr.amount_threshold_flags, cs.AMOUNT_THRESHOLD_FLAGS_SQL),
-    "fraud_alerts": (cr.fraud_alerts, cs.FRAUD_ALERTS_SQL),
+    "fraud_alerts": (partial(cr.fraud_alerts, recipient="fraud-team@example.com"), cs.FRAUD_ALERTS_SQL),
     "batch_risk_routes": (cr.batch_risk_routes, cs.BATCH_RISK_ROUTES_SQL),
     "tier_summary": (cr.tier_summary, cs.TIER_SUMMARY_SQL),
     "consolidated_check_counts": (cr.consolidated_check_counts, cs.CONSOLIDATED_CHECK_COUNTS_SQL),
@@ -59,6 +60,7 @@ CASES = {
     "ledger_constraint_violations": (lr.ledger_constraint_violations, ls.LEDGER_CONSTRAINT_VIOLATIONS_SQL),
     "ledger_insert_if_absent": (lr.ledger_insert_if_absent, ls.LEDGER_INSERT_IF_ABSENT_SQL),
     "ledger_surrogate_ids": (lr.ledger_surrogate_ids, ls.LEDGER_SURROGATE_IDS_SQL),
+    "ledger_appended": (lr.ledger_appended, ls.LEDGER_APPEND_SQL),
     "ledger_loaded": (lr.ledger_loaded, ls.LEDGER_LOAD_SQL),
     "ledger_status_breakdown": (lr.ledger_status_breakdown, ls.LEDGER_STATUS_BREAKDOWN_SQL),
     "ledger_high_risk_listing": (lr.ledger_high_risk_listing, ls.LEDGER_HIGH_RISK_LISTING_SQL),

@@ -44,7 +44,7 @@ def test_master_sync_keeps_company_and_later_files_win(spark):
     out = {r["serial_number"]: tuple(r)[1:] for r in ms.apply_files(master, rows).collect()}
     assert out == {Decimal(1): ("STORED", "c", None, None), Decimal(2): ("FIRST", "c", "d", 4),
                    Decimal(9): ("UNTOUCHED", "m", "d", 1)}
-    assert [r["reason"] for r in rejected.collect()] == ["conflicting_serial"]
+    assert [r["reason"] for r in rejected.collect()] == ["serial_conflict"]
     again = ms.apply_files(ms.apply_files(master, rows), rows)
     assert sorted(again.collect()) == sorted(ms.apply_files(master, rows).collect())
 

@@ -14,17 +14,12 @@ from riskloom.sources.schemas import LEDGER_ROWS, SALES_ROWS
 RUN_TS = dt.datetime(2026, 4, 1)
 T = dt.datetime(2026, 1, 2)
 
-# Eight ledger rows with one NULL user, one NULL score, one negative amount, one score of 1.50.
-QUALITY_ROWS = [
-    ("TXN_VALID_001", "USER_001", "5000.00", "0.75", "flagged"),
-    ("TXN_VALID_002", "USER_002", "15000.00", "0.90", "blocked"),
-    ("TXN_VALID_003", "USER_003", "500.00", "0.25", "approved"),
-    ("TXN_NULL_001", None, "3000.00", "0.60", "approved"),
-    ("TXN_INVALID_001", "USER_004", "-500.00", "0.40", "approved"),
-    ("TXN_RANGE_001", "USER_005", "8000.00", "1.50", "flagged"),
-    ("TXN_VALID_004", "USER_006", "2000.00", "0.45", "approved"),
-    ("TXN_NULL_002", "USER_007", "7000.00", None, "flagged"),
-]
+# Made up for the tests: two NULL users, a NULL amount, two negative amounts, a score above 1 and an unknown status.
+GOOD_ROWS = [("P-10", "ann", "12.40", "0.00", "approved"), ("P-11", "bob", "0.00", "1.00", "blocked"),
+             ("P-12", "ann", "910.05", "0.33", "flagged")]
+BAD_ROWS = [("Q-1", None, "44.00", "0.21", "approved"), ("Q-2", None, "-3.10", "0.52", "approved"),
+            ("Q-3", "cyd", None, "0.11", "blocked"), ("Q-4", "dee", "-0.01", "1.01", "flagged"),
+            ("Q-5", "eli", "70.00", "0.80", "lost")]
 
 
 def ledger(spark, rows):
@@ -33,14 +28,15 @@ def ledger(spark, rows):
     return spark.createDataFrame(data, LEDGER_ROWS)
 
 
-def test_quality_golden(spark):
-    counts = q.rule_counts(ledger(spark, QUALITY_ROWS))
+def test_quality_rules_count_each_fault(spark):
+    counts = q.rule_counts(ledger(spark, GOOD_ROWS + BAD_ROWS))
     v = q.gate_verdict(counts).collect()[0]
-    assert (v["verdict"], v["failed_rules"]) == ("quality_failed", 4)
+    assert (v["verdict"], v["failed_rules"]) == ("quality_failed", 5)
     issues = [r["message"] for r in q.issue_list(counts).orderBy("issue_no").collect()]
-    assert issues == ["Found 1 transactions with NULL user_id", "Found 1 transactions with NULL risk_score",
-                      "Found 1 transactions with negative amounts",
-                      "Found 1 transactions with risk_score outside 0-1 range"]
+    assert sorted(issues) == sorted([
+        "Found 2 transactions with NULL user_id", "Found 1 transactions with NULL amount",
+        "Found 2 transactions with negative amounts", "Found 1 transactions with risk_score outside 0-1 range",
+        "Found 1 transactions with invalid status"])
     comp = q.check_result(counts, "completeness").collect()[0]
     assert comp["passed"] is False and len(comp["issues"]) == 2
     uniq = q.check_result(counts, "uniqueness").collect()[0]
@@ -48,10 +44,10 @@ def test_quality_golden(spark):
 
 
 def test_quality_clean_rows_pass_and_null_status_is_valid(spark):
-    rows = [r for r in QUALITY_ROWS if r[0].startswith("TXN_VALID")] + [("TXN_X", "U", "0.00", "1.00", None)]
-    v = q.gate_verdict(q.rule_counts(ledger(spark, rows))).collect()[0]
+    counts = q.rule_counts(ledger(spark, GOOD_ROWS + [("P-13", "fay", "0.00", "1.00", None)]))
+    v = q.gate_verdict(counts).collect()[0]
     assert (v["verdict"], v["failed_rules"]) == ("quality_passed", 0)
-    assert q.issue_list(q.rule_counts(ledger(spark, rows))).count() == 0
+    assert q.issue_list(counts).count() == 0
 
 
 def test_quality_statuses_are_exact(spark):
@@ -116,12 +112,12 @@ def test_listing_ties_by_seq(spark):
     assert [(r["rank"], r["transaction_id"]) for r in out] == [(1, "D"), (2, "A"), (3, "B")]
 
 
-def test_sales_golden(spark):
-    # Four made-up sales lines: a NULL amount and an empty product are rejected.
-    rows = [(1, "Laptop", 1200, 2), (2, "Mouse", None, 5), (3, "Keyboard", 80, 3), (4, "", 50, 1),
-            (5, "  ", 0, 4), (6, None, 5, 1), (7, "Big", 3_000_000, 3_000), (7, "Big", 3_000_000, 3_000)]
+def test_sales_lines_are_cleaned_and_totalled(spark):
+    # Made up: a NULL amount, an empty and a NULL product are rejected; a repeated line counts once.
+    rows = [(1, "Lamp", 35, 4), (2, "Chair", None, 2), (3, "", 9, 9), (4, None, 5, 1), (5, "  ", 0, 4),
+            (6, "Ship", 3_000_000, 3_000), (6, "Ship", 3_000_000, 3_000)]
     lines = sl.with_clean_reason(sl.sales_lines(spark.createDataFrame(rows, SALES_ROWS)))
     reasons = {r["line_id"]: r["reason"] for r in lines.collect()}
-    assert reasons == {1: None, 2: "null_amount", 3: None, 4: "empty_product", 5: None, 6: "null_product", 7: None}
+    assert reasons == {1: None, 2: "null_amount", 3: "empty_product", 4: "null_product", 5: None, 6: None}
     t = sl.revenue_totals(lines).collect()[0]
-    assert (t["clean_rows"], t["rejected_rows"], t["total_revenue"]) == (4, 3, 2400 + 240 + 9_000_000_000)
+    assert (t["clean_rows"], t["rejected_rows"], t["total_revenue"]) == (3, 3, 140 + 9_000_000_000)

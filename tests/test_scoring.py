@@ -54,16 +54,14 @@ def test_golden_batch_route_is_high(spark):
 
 
 def test_golden_high_risk_history(spark):
-    # Ten made-up records; three are high-risk (scores 41.15, 48.44, 40.97).
-    rows = [(1, 1, "TXN_001", 120, "Walmart"), (2, 1, "TXN_002", 3000, "Target"), (3, 1, "TXN_003", 999, "Apple"),
-            (4, 1, "TXN_004", 3615, "Netflix"), (5, 1, "TXN_005", 4344, "Meta"), (6, 1, "TXN_006", 3097, "Amazon"),
-            (7, 1, "TXN_007", 50, "Google"), (8, 1, "TXN_008", 2000, "Amazon"), (9, 1, "TXN_009", 3500, "Shell"),
-            (10, 1, "TXN_010", 2999, "Apple")]
+    # Made-up records around the threshold; three are high-risk (scores 41.20, 48.50, 40.90).
+    rows = [(1, 1, "H-1", 3620, "Netflix"), (2, 1, "H-2", 4350, "Meta"), (3, 1, "H-3", 3090, "Amazon"),
+            (4, 1, "L-1", 3500, "Shell"), (5, 1, "L-2", 3000, "Apple"), (6, 1, "L-3", 7, "Google")]
     scored = tx.with_high_risk(tx.with_risk_score(tx.txn_records(card_rows(spark, rows))))
     history = hist.upsert_high_risk(None, scored)
-    assert sorted(r["transaction_id"] for r in history.collect()) == ["TXN_004", "TXN_005", "TXN_006"]
+    assert sorted(r["transaction_id"] for r in history.collect()) == ["H-1", "H-2", "H-3"]
     s = hist.history_summary(history).collect()[0]
-    assert (s["total_cnt"], s["avg_risk"], s["max_risk"]) == (3, Decimal("43.52"), Decimal("48.44"))
+    assert (s["total_cnt"], s["avg_risk"], s["max_risk"]) == (3, Decimal("43.53"), Decimal("48.50"))
     # Upserting the same records again changes nothing.
     again = hist.upsert_high_risk(history, scored)
     assert sorted(again.collect()) == sorted(history.collect())
