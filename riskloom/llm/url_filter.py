@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from riskloom.llm.storage import table
+from riskloom.llm.storage import stored, table
 
 #: Words that name unwanted sites: gambling, adult, medicines, advertising and tracking, spam, fraud.
 BLOCKED_WORDS = ("casino poker roulette jackpot slots bet bets betting gamble gambling lottery bingo "
@@ -109,7 +109,11 @@ def bucket(word: str) -> int:
 
 
 def count_page_words(pages: DataFrame) -> dict[str, int]:
-    """The commonest words of all pages with their counts, and the seed words."""
+    """The commonest words of all pages with their counts, and the seed words.
+
+    Words about as common as one another are all in or all out, so that at most DICTIONARY_WORDS
+    reach Spark's driver, whatever the number of tasks.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -128,8 +132,13 @@ def count_page_words(pages: DataFrame) -> dict[str, int]:
                     yield flush()
         yield flush()
 
-    common = (pages.select("html").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "word").limit(DICTIONARY_WORDS).toPandas())
+    words = stored(pages.select("html").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")),
+                   "page-words")
+    # Steps of an eighth of a doubling: a few hundred at most, however many words there are.
+    step = F.floor(F.log2("n") * 8)
+    steps = words.groupBy(step.alias("step")).count().toPandas().sort_values("step", ascending=False)
+    fitting = steps["step"][steps["count"].cumsum() <= DICTIONARY_WORDS]
+    common = words.where(step >= int(fitting.min()) if len(fitting) else F.lit(False)).toPandas()
     counts = dict(zip(common["word"], common["n"].tolist()))
     floor = max(SEED_COUNT, sum(counts.values()) // 20_000)
     for word in (*BLOCKED_WORDS, *ALLOWED_WORDS, *JOINING_WORDS):
