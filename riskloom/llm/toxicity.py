@@ -167,6 +167,14 @@ def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
+def keyed_ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """5-grams turned into their keys, so that Spark's driver receives twelve bytes for each."""
+    for batch in batches:
+        codes = np.frombuffer("".join(batch["gram"].to_pylist()).encode("utf-32-le", "surrogatepass"), np.uint32)
+        yield pa.RecordBatch.from_arrays([pa.array(ngram_keys(codes.reshape(-1, ORDER)).view(np.int64)),
+                                          batch["ratio"].cast(pa.float32())], ["key", "ratio"])
+
+
 def shared_backoff(grams: DataFrame) -> DataFrame:
     """(context, letter, q): Kneser-Ney probability of a letter after the last three, for all texts.
 
@@ -240,11 +248,11 @@ def fit_toxicity(examples: DataFrame, max_entries: int = MODEL_ENTRIES,
                    .groupBy("context", "letter").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),
                    "toxicity-ngrams")
     entries = (class_log_ratios(grams).orderBy((F.abs("ratio") * F.sqrt("seen")).desc(), "context", "letter")
-               .limit(max_entries).select(F.concat("context", "letter").alias("gram"), "ratio").toPandas())
-    codes = np.frombuffer("".join(entries["gram"]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    keys = ngram_keys(codes.reshape(-1, ORDER))
+               .limit(max_entries).select(F.concat("context", "letter").alias("gram"), "ratio")
+               .mapInArrow(keyed_ratios, "key long, ratio float").toArrow())
+    keys = entries["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    model = ToxicityModel(keys[order], entries["ratio"].to_numpy(np.float32)[order], np.zeros(TELLING_WORDS + 2))
+    model = ToxicityModel(keys[order], entries["ratio"].to_numpy()[order], np.zeros(TELLING_WORDS + 2))
 
     shared = examples.sparkSession.sparkContext.broadcast(model)
     width = TELLING_WORDS + 1
