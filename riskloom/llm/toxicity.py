@@ -168,11 +168,11 @@ def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def keyed_ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """5-grams turned into their keys, so that Spark's driver receives twelve bytes for each."""
+    """5-grams turned into their keys, so that ranking and sending them takes a few bytes for each."""
     for batch in batches:
         codes = np.frombuffer("".join(batch["gram"].to_pylist()).encode("utf-32-le", "surrogatepass"), np.uint32)
-        yield pa.RecordBatch.from_arrays([pa.array(ngram_keys(codes.reshape(-1, ORDER)).view(np.int64)),
-                                          batch["ratio"].cast(pa.float32())], ["key", "ratio"])
+        keys = ngram_keys(codes.reshape(-1, ORDER)).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(keys), batch["ratio"], batch["weight"]], ["key", "ratio", "weight"])
 
 
 def shared_backoff(grams: DataFrame) -> DataFrame:
@@ -247,9 +247,10 @@ def fit_toxicity(examples: DataFrame, max_entries: int = MODEL_ENTRIES,
     grams = stored(counts.mapInArrow(count_ngrams, "context string, letter string, toxic long, clean long")
                    .groupBy("context", "letter").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),
                    "toxicity-ngrams")
-    entries = (class_log_ratios(grams).orderBy((F.abs("ratio") * F.sqrt("seen")).desc(), "context", "letter")
-               .limit(max_entries).select(F.concat("context", "letter").alias("gram"), "ratio")
-               .mapInArrow(keyed_ratios, "key long, ratio float").toArrow())
+    ratios = class_log_ratios(grams).select(F.concat("context", "letter").alias("gram"), F.col("ratio").cast("float"),
+                                            (F.abs("ratio") * F.sqrt("seen")).alias("weight"))
+    entries = (ratios.mapInArrow(keyed_ratios, "key long, ratio float, weight double")
+               .orderBy(F.desc("weight"), "key").limit(max_entries).select("key", "ratio").toArrow())
     keys = entries["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
     model = ToxicityModel(keys[order], entries["ratio"].to_numpy()[order], np.zeros(TELLING_WORDS + 2))
