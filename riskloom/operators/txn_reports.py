@@ -186,9 +186,10 @@ def alert_threshold(records: DataFrame, target: float = 0.05) -> DataFrame:
     hist = amounts.groupBy("a").agg(F.count(F.lit(1)).alias("c"))
     hist = hist.withColumn("b", numeric.int_div(F.col("a") - F.pmod("a", F.lit(_RANK_BUCKET)),
                                                 F.lit(_RANK_BUCKET)))
-    totals = hist.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("N"))
+    totals = hist.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("N"),
+                      F.coalesce(F.sum(F.when(F.col("a") > 0, F.col("c"))), F.lit(0)).alias("positive"))
     allowed = F.floor(F.col("N").cast("decimal(38,0)") * F.lit(Decimal(str(target)))).cast("long")
-    totals = totals.select("N", allowed.alias("k"))
+    totals = totals.select("N", "positive", allowed.alias("k"))
     # Coarse level: rows above each bucket, descending.
     bucket_counts = hist.groupBy("b").agg(F.sum("c").alias("bc"))
     wb = Window.orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, -1)
@@ -200,14 +201,12 @@ def alert_threshold(records: DataFrame, target: float = 0.05) -> DataFrame:
     wv = Window.partitionBy("b").orderBy(F.desc("a")).rowsBetween(Window.unboundedPreceding, -1)
     inside = inside.withColumn("above_v", F.col("above_b") + F.coalesce(F.sum("c").over(wv), F.lit(0)))
     kth = inside.where((F.col("above_v") <= F.col("k")) & (F.col("above_v") + F.col("c") > F.col("k")))
-    kth = kth.agg(F.max("a").alias("kth"))
-    chosen = totals.crossJoin(kth).select(
-        "N", F.greatest(F.coalesce(F.col("kth"), F.lit(0)), F.lit(0)).alias("threshold"))
-    alerts = amounts.crossJoin(F.broadcast(chosen.select("threshold"))).agg(
-        F.count_if(F.col("a") > F.col("threshold")).alias("alerts"))
-    return chosen.crossJoin(alerts).select(
-        F.col("threshold").cast("long").alias("threshold"), F.col("alerts").cast("long").alias("alerts"),
-        F.when(F.col("N") > 0, F.col("alerts").cast("double") / F.col("N")).alias("share"))
+    kth = kth.agg(F.max("a").alias("kth"), F.max("above_v").alias("above"))  # of one row at most
+    # The running sum already counts the rows above the chosen amount.
+    return totals.crossJoin(kth).select(
+        F.greatest(F.coalesce(F.col("kth"), F.lit(0)), F.lit(0)).cast("long").alias("threshold"),
+        F.when(F.col("kth") > 0, F.col("above")).otherwise(F.col("positive")).cast("long").alias("alerts"), "N",
+    ).select("threshold", "alerts", F.when(F.col("N") > 0, F.col("alerts").cast("double") / F.col("N")).alias("share"))
 
 
 def distinct_users_by_merchant(records: DataFrame, method: str = "exact", rsd: float = 0.01) -> DataFrame:
@@ -244,8 +243,9 @@ def top_merchants(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     result meets any approximate-count tolerance.
     """
     n = records.agg(F.count(F.lit(1)).alias("N"))
-    g = records.where(F.col("merchant").isNotNull()).groupBy("merchant").agg(
-        F.count(F.lit(1)).alias("est_records"))
+    # Records without a merchant count as none here. A filter on the merchant would reach the scan,
+    # and the records would be de-duplicated twice.
+    g = records.groupBy("merchant").agg(F.count("merchant").alias("est_records")).where("est_records > 0")
     return (g.crossJoin(F.broadcast(n))
             .where(F.col("est_records").cast("decimal(38,0)")
                    >= F.col("N").cast("decimal(38,0)") * F.lit(Decimal(str(min_share))))

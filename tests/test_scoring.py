@@ -126,3 +126,20 @@ def test_no_python_udf_in_flagship_plan(spark):
     plan = tx.tiered_records(_tiered_batch(spark))._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F  # functions module in scope for readers of this test
+
+
+def test_alert_threshold_equals_a_search_over_all_thresholds(spark):
+    for amounts in ([5, 5, 5, 9, 1], [-3, 0, 0, 2], [0, 0], [-1, -2], [70_000, 1, 140_000, 70_000], []):
+        for target in (0.0, 0.25, 0.5, 1.0):
+            rows = [(i, "b", "m", a) for i, a in enumerate(amounts)]
+            frame = spark.createDataFrame(rows, "seq long, batch string, merchant string, amount int")
+            over = lambda t: sum(a > t for a in amounts)
+            best = min(t for t in [0, *amounts] if t >= 0 and over(t) <= target * len(amounts))
+            share = over(best) / len(amounts) if amounts else None
+            assert tuple(rep.alert_threshold(frame, target).first()) == (best, over(best), share)
+
+
+def test_top_merchants_count_records_without_a_merchant_only_in_the_total(spark):
+    frame = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, None), (5, "b")], "seq long, merchant string")
+    assert {tuple(r) for r in rep.top_merchants(frame, 0.3).collect()} == {("a", 2, 0.4)}
+    assert {r["merchant"] for r in rep.top_merchants(frame, 0.0).collect()} == {"a", "b"}
