@@ -6,6 +6,9 @@ continuation counts at every shorter order. An ending never seen with a toxic st
 costs both classes the same, and the stem decides. A word's evidence is the difference of its two
 log-likelihoods over the root of its length; a text is judged by its most telling distinct words
 and its length, through a logistic curve fitted on labelled rows kept out of the counts.
+
+Tasks hold the commonest 5-grams in memory. If there are more, words with any other 5-gram get their
+evidence from a join with the table of all of them, so scores don't depend on what fits in memory.
 """
 
 from __future__ import annotations
@@ -21,12 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import Window
 
 from riskloom.llm.storage import stored, table
+from riskloom.session import scratch_path
 
 ORDER = 5
 START, END, UNSEEN = "\x02", "\x03", "\x04"
 CLASS_DISCOUNT, SHARED_DISCOUNT = 0.8, 0.75
 TELLING_WORDS = 6
-MODEL_ENTRIES = 1_000_000
+MEMORY_ENTRIES = 1_000_000
+RATIOS = "key long, ratio float, seen long"
 MEMO_WORDS = 500_000
 FLUSH_WORDS = 300_000
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
@@ -40,34 +45,50 @@ def ngram_keys(codes: np.ndarray) -> np.ndarray:
     return mixed * np.uint64(0xBF58476D1CE4E5B9)
 
 
+def spelt_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all words' 5-grams, one row each, and how many of them each word has."""
+    pad = START * (ORDER - 1)
+    text = "".join([pad + word + END for word in words]).encode("utf-32-le", "surrogatepass")
+    grams = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, dtype=np.uint32), ORDER)
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    firsts = np.concatenate(([0], np.cumsum(lengths + ORDER - 1)[:-1]))
+    ends = np.cumsum(lengths)
+    return grams[np.arange(ends[-1]) + np.repeat(firsts - (ends - lengths), lengths)], lengths
+
+
+def unseen_letters(grams: np.ndarray) -> np.ndarray:
+    """The same contexts, each followed by UNSEEN."""
+    out = grams.copy()
+    out[:, -1] = ord(UNSEEN)
+    return out
+
+
 @dataclass
 class ToxicityModel:
-    """Log ratios of the two class models by 5-gram key, and the weights of the logistic curve."""
+    """Log ratios of the two class models by 5-gram key, and the weights of the logistic curve.
+
+    ``table`` is the folder with the ratios of all 5-grams if ``keys`` are only some of them.
+    """
 
     keys: np.ndarray
     ratios: np.ndarray
     weights: np.ndarray
+    table: str | None = None
 
     def word_evidence(self, words: list[str]) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood of each word, over the root of its length."""
+        """Toxic minus ordinary log-likelihood of each word, over the root of its length.
+
+        NaN for words that only the table of all 5-grams can judge.
+        """
         if not words:
             return np.zeros(0)
-        pad = START * (ORDER - 1)
-        text = "".join([pad + word + END for word in words]).encode("utf-32-le", "surrogatepass")
-        codes = np.frombuffer(text, dtype=np.uint32)
-        grams = np.lib.stride_tricks.sliding_window_view(codes, ORDER)
-        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        firsts = np.concatenate(([0], np.cumsum(lengths + ORDER - 1)[:-1]))
-        ends = np.cumsum(lengths)
-        at = np.arange(ends[-1]) + np.repeat(firsts - (ends - lengths), lengths)
-        grams = grams[at]
+        grams, lengths = spelt_grams(words)
         found, ratio = self.lookup(ngram_keys(grams))
-        rest = grams[~found]
-        if len(rest):
-            rest = rest.copy()
-            rest[:, -1] = ord(UNSEEN)
-            ratio[~found] = self.lookup(ngram_keys(rest))[1]
-        return np.add.reduceat(ratio, ends - lengths) / np.sqrt(lengths)
+        if self.table:
+            ratio[~found] = np.nan
+        elif not found.all():
+            ratio[~found] = self.lookup(ngram_keys(unseen_letters(grams[~found])))[1]
+        return np.add.reduceat(ratio, np.cumsum(lengths) - lengths, dtype=float) / np.sqrt(lengths)
 
     def lookup(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(self.keys):
@@ -76,19 +97,29 @@ class ToxicityModel:
         found = self.keys[at] == keys
         return found, np.where(found, self.ratios[at], 0.0)
 
-    def features(self, texts: list[str | None], memo: dict[str, float]) -> np.ndarray:
-        """Per text: its strongest distinct words' evidence, descending, and its log length."""
+    def remember(self, words: set[str], memo: dict[str, float]) -> None:
+        """Put the evidence of ``words`` into ``memo``."""
+        new = [word for word in words if word not in memo]
+        if new:
+            if len(memo) > MEMO_WORDS:
+                memo.clear()
+                new = list(words)
+            memo.update(zip(new, self.word_evidence(new).tolist()))
+
+    def features(self, texts: list[str | None], memo: dict[str, float], joined: list | None = None) -> np.ndarray:
+        """Per text: its strongest distinct words' evidence, descending, and its log length.
+
+        ``joined`` has, for each text, the evidence of the words that memory can't judge.
+        """
         out = np.zeros((len(texts), TELLING_WORDS + 1))
         for row, text in enumerate(texts):
             words = (text or "").lower().split()
             distinct = set(words)
-            new = [word for word in distinct if word not in memo]
-            if new:
-                if len(memo) > MEMO_WORDS:
-                    memo.clear()
-                    new = list(distinct)
-                memo.update(zip(new, self.word_evidence(new).tolist()))
-            top = sorted(map(memo.__getitem__, distinct), reverse=True)[:TELLING_WORDS]
+            self.remember(distinct, memo)
+            found = map(memo.__getitem__, distinct)
+            if self.table:
+                found = [*(x for x in found if x == x), *((joined[row] if joined else None) or ())]
+            top = sorted(found, reverse=True)[:TELLING_WORDS]
             out[row, : len(top)] = top
             out[row, -1] = np.log1p(len(words))
         return out
@@ -172,7 +203,18 @@ def keyed_ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         codes = np.frombuffer("".join(batch["gram"].to_pylist()).encode("utf-32-le", "surrogatepass"), np.uint32)
         keys = ngram_keys(codes.reshape(-1, ORDER)).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), batch["ratio"], batch["weight"]], ["key", "ratio", "weight"])
+        yield pa.RecordBatch.from_arrays([pa.array(keys), batch["ratio"], batch["seen"]], ["key", "ratio", "seen"])
+
+
+def keyed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each 5-gram of each word, with its key and that of an unseen letter in its place."""
+    for batch in batches:
+        for first in range(0, len(batch), 5000):
+            words = batch["word"][first:first + 5000]
+            grams, lengths = spelt_grams(words.to_pylist())
+            yield pa.RecordBatch.from_arrays(
+                [words.take(pa.array(np.repeat(np.arange(len(words)), lengths))), pa.array(ngram_keys(grams).view(np.int64)),
+                 pa.array(ngram_keys(unseen_letters(grams)).view(np.int64))], ["word", "key", "unseen"])
 
 
 def shared_backoff(grams: DataFrame) -> DataFrame:
@@ -230,13 +272,54 @@ def class_log_ratios(grams: DataFrame) -> DataFrame:
     return seen.unionByName(unseen)
 
 
-def fit_toxicity(examples: DataFrame, max_entries: int = MODEL_ENTRIES,
+def joined_evidence(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """(text_key, joined): evidence of the strongest words that ``model`` can't judge from memory."""
+    spark = texts.sparkSession
+    shared = spark.sparkContext.broadcast(model)
+
+    def open_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo: dict[str, float] = {}
+        for batch in batches:
+            for key, text in zip(batch["text_key"], batch["text"].to_pylist()):
+                distinct = set((text or "").lower().split())
+                shared.value.remember(distinct, memo)
+                if words := [word for word in distinct if memo[word] != memo[word]]:
+                    yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(words), pa.binary()),
+                                                      pa.array(words, pa.string())], ["text_key", "word"])
+
+    found = stored(texts.select(text_key(), "text").mapInArrow(open_words, "text_key binary, word string").distinct(),
+                   "toxicity-open-words")
+    grams = found.select("word").distinct().mapInArrow(keyed_words, "word string, key long, unseen long")
+    ratios = spark.read.schema(RATIOS).parquet(model.table).select("key", "ratio")
+    # Each 5-gram is looked up once, however many words have it.
+    known = (grams.select("key", "unseen").distinct().join(ratios, "key", "left")
+             .join(ratios.toDF("unseen", "otherwise"), "unseen", "left")
+             .select("key", F.coalesce("ratio", "otherwise", F.lit(0.0)).alias("ratio")))
+    words = grams.join(known, "key").groupBy("word").agg((F.sum("ratio") / F.sqrt(F.count("*"))).alias("evidence"))
+    strongest = F.slice(F.sort_array(F.collect_list("evidence"), asc=False), 1, TELLING_WORDS)
+    return found.join(words, "word").groupBy("text_key").agg(strongest.alias("joined"))
+
+
+def text_key() -> Column:
+    """Identifies a text whatever its row's id, which may be missing or repeated."""
+    return F.unhex(F.md5("text")).alias("text_key")
+
+
+def with_joined_evidence(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``texts`` with the column ``joined``, NULL where memory is enough."""
+    if not model.table:
+        return texts.withColumn("joined", F.lit(None).cast("array<double>"))
+    return (texts.withColumn("text_key", text_key()).join(joined_evidence(texts, model), "text_key", "left")
+            .drop("text_key"))
+
+
+def fit_toxicity(examples: DataFrame, max_entries: int = MEMORY_ENTRIES,
                  max_calibration: int = 20_000) -> ToxicityModel:
     """Learn from ``examples`` (text, toxic 0/1, calibrate boolean).
 
     Counts come from every row with ``calibrate`` false. The logistic curve is fitted on at most
-    ``max_calibration`` of the other rows. At most ``max_entries`` 5-grams are kept, those that
-    move scores most, so that the model every task loads stays below 20 MB at any corpus size.
+    ``max_calibration`` of the other rows. The ``max_entries`` commonest 5-grams are held in memory,
+    below 20 MB in every task at any corpus size; the others stay in a table that scoring joins.
     Rows without a label are left out; without rows of both classes the score is the base rate.
     """
     known = examples.where(F.col("toxic").isNotNull() & F.col("calibrate").isNotNull())
@@ -247,13 +330,18 @@ def fit_toxicity(examples: DataFrame, max_entries: int = MODEL_ENTRIES,
     grams = stored(counts.mapInArrow(count_ngrams, "context string, letter string, toxic long, clean long")
                    .groupBy("context", "letter").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")),
                    "toxicity-ngrams")
-    ratios = class_log_ratios(grams).select(F.concat("context", "letter").alias("gram"), F.col("ratio").cast("float"),
-                                            (F.abs("ratio") * F.sqrt("seen")).alias("weight"))
-    entries = (ratios.mapInArrow(keyed_ratios, "key long, ratio float, weight double")
-               .orderBy(F.desc("weight"), "key").limit(max_entries).select("key", "ratio").toArrow())
+    ratios = class_log_ratios(grams).select(F.concat("context", "letter").alias("gram"),
+                                            F.col("ratio").cast("float"), "seen")
+    folder = scratch_path(examples.sparkSession, "toxicity-ratios")
+    ratios.mapInArrow(keyed_ratios, RATIOS).write.parquet(folder)
+    ratios = examples.sparkSession.read.schema(RATIOS).parquet(folder)
+    whole = ratios.count() <= max_entries
+    held = ratios if whole else ratios.orderBy(F.desc("seen"), "key").limit(max_entries)
+    entries = held.select("key", "ratio").toArrow()
     keys = entries["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    model = ToxicityModel(keys[order], entries["ratio"].to_numpy()[order], np.zeros(TELLING_WORDS + 2))
+    model = ToxicityModel(keys[order], entries["ratio"].to_numpy()[order], np.zeros(TELLING_WORDS + 2),
+                          None if whole else folder)
 
     shared = examples.sparkSession.sparkContext.broadcast(model)
     width = TELLING_WORDS + 1
@@ -261,28 +349,43 @@ def fit_toxicity(examples: DataFrame, max_entries: int = MODEL_ENTRIES,
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo: dict[str, float] = {}
         for batch in batches:
-            found = shared.value.features(batch["text"].to_pylist(), memo)
+            found = shared.value.features(batch["text"].to_pylist(), memo, batch["joined"].to_pylist())
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(list(found), pa.list_(pa.float64()))],
                                              ["toxic", "features"])
 
-    rows = (known.where("calibrate").select("text", "toxic").limit(max_calibration)
-            .mapInArrow(measure, "toxic int, features array<double>").toPandas())
+    chosen = known.where("calibrate").select("text", "toxic").limit(max_calibration)
+    if not whole:  # read twice, and a limit may choose other rows each time
+        chosen = stored(chosen, "toxicity-calibration")
+    rows = with_joined_evidence(chosen, model).mapInArrow(measure, "toxic int, features array<double>").toPandas()
     features = np.array(rows["features"].tolist(), dtype=float).reshape(-1, width)
     model.weights = logistic_weights(features, rows["toxic"].to_numpy(float))
     return model
 
 
-def toxicity_score(spark: SparkSession, model: ToxicityModel, text: str | Column) -> Column:
-    """Probability that a text is toxic; NULL and empty texts get the score of no evidence."""
+def toxicity_score(spark: SparkSession, model: ToxicityModel, text: str | Column,
+                   joined: str | Column | None = None) -> Column:
+    """Probability that a text is toxic; NULL and empty texts get the score of no evidence.
+
+    A model with a table also needs the column ``joined``; ``with_toxicity`` sees to that.
+    """
+    if model.table and joined is None:
+        raise ValueError("this model holds only some 5-grams in memory; use with_toxicity")
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         memo: dict[str, float] = {}
-        for texts in batches:
-            yield pd.Series(shared.value.probability(shared.value.features(texts.tolist(), memo)))
+        for texts, more in batches:
+            lists = [None if x is None else list(x) for x in more] if shared.value.table else None
+            yield pd.Series(shared.value.probability(shared.value.features(texts.tolist(), memo, lists)))
+
+    return score(text, F.lit(None).cast("array<double>") if joined is None else joined)
+
 
-    return score(text)
+def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` with the column ``score``: the probability that its text is toxic."""
+    return (with_joined_evidence(docs, model)
+            .withColumn("score", toxicity_score(docs.sparkSession, model, "text", "joined")).drop("joined"))
 
 
 def fold_of(key: str | Column) -> Column:
@@ -301,6 +404,6 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its toxicity score and verdict, and whether its label was held out."""
     docs = table(spark, folder, "documents")
     model = fit_toxicity(labelled_examples(docs, table(spark, folder, "labels")))
-    scored = docs.select("doc_id", (fold_of("doc_id") % 4 == 2).alias("held_out"),
-                         toxicity_score(spark, model, "text").alias("score"))
+    scored = with_toxicity(docs.select("doc_id", "text"), model).select(
+        "doc_id", (fold_of("doc_id") % 4 == 2).alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -151,6 +151,23 @@ def test_toxicity_learns_stems(spark):
     assert 0 <= empty.probability(empty.features(["any"], {}))[0] <= 1
 
 
+def test_toxicity_is_the_same_however_few_ngrams_fit_in_memory(spark):
+    rng = random.Random(4)
+    ordinary = ["".join(rng.choice("aeioustrnl") for _ in range(rng.randint(2, 7))) for _ in range(200)]
+    texts = [" ".join([*rng.choices(ordinary, k=12), *["zwog" + rng.choice(ordinary)] * (at % 3 == 0)])  # made-up insults
+             for at in range(300)]
+    rows = [(at, text, int(at % 3 == 0), at % 7 == 0) for at, text in enumerate(texts)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int, calibrate boolean")
+    docs = frame(spark, [*texts, texts[0], "never seen qqq", None, ""])
+    scores = []
+    for entries in (1_000_000, 100):
+        model = toxicity.fit_toxicity(data, max_entries=entries)
+        assert len(model.keys) <= entries
+        scores.append([row["score"] for row in toxicity.with_toxicity(docs, model).orderBy("doc_id").collect()])
+    assert len(scores[1]) == 304
+    assert scores[1] == pytest.approx(scores[0], abs=1e-4)
+
+
 def test_leaks_are_found_when_reworded_and_clean_texts_are_not(spark):
     rng = random.Random(8)
     words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(2000)]
