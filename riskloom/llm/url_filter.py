@@ -10,14 +10,11 @@ learnt with it. Listed rules take precedence over the model.
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from math import log
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -35,11 +32,8 @@ ALLOWED_WORDS = ("news blog wiki forum school university college library museum
                  "music sport garden art design photo family project open data www mobile").split()
 #: Words that only make names of seed words longer; known to the cutting model.
 JOINING_WORDS = "free cheap best online win play farm buy top live hot club world my the big super mega x".split()
-DICTIONARY_WORDS = 100_000
-BUCKETS = 1 << 18
 SEED_COUNT = 50
 LONGEST_WORD = 24
-MEMO_NAMES = 200_000
 TOKENS = re.compile(r"[a-z]+|[0-9]+")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -65,55 +59,30 @@ def longest_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return reduce(lambda rest, rule: F.when(fits(rule), F.lit(rule)).otherwise(rest), ordered, F.lit(None).cast("string"))
 
 
-class NameCutter:
-    """Cuts run-together names into their likeliest words."""
-
-    def __init__(self, counts: dict[str, int]):
-        total = sum(counts.values()) + 1
-        self.costs = {word: log(total / count) for word, count in counts.items()}
-        self.unknown = log(total)
-        self.memo: dict[str, list[str]] = {}
-
-    def cut(self, name: str) -> list[str]:
-        if name in self.memo:
-            return self.memo[name]
-        best = [(0.0, 0)]
-        for end in range(1, len(name) + 1):
-            whole = [(best[start][0] + self.cost(name[start:end]), start)
-                     for start in range(max(0, end - LONGEST_WORD), end)]
-            best.append(min(whole))
-        words, end = [], len(name)
-        while end:
-            start = best[end][1]
-            words.append(name[start:end])
-            end = start
-        if len(self.memo) > MEMO_NAMES:
-            self.memo.clear()
-        self.memo[name] = words[::-1]
-        return self.memo[name]
-
-    def cost(self, word: str) -> float:
-        """An unknown word costs more with each letter than the letters of known words do."""
-        return self.costs.get(word) or self.unknown + 2.3 * len(word)
-
-    def words(self, host: str, path: str) -> tuple[list[str], list[str]]:
-        """Words of the host's names and of the path; numbers become ``#``."""
-        host_words = [word for name in TOKENS.findall(host)
-                      for word in (self.cut(name) if name.isalpha() else ["#"])]
-        path_words = [word if word.isalpha() else "#" for word in TOKENS.findall(path.lower())]
-        return host_words, path_words
-
-
-def bucket(word: str) -> int:
-    return zlib.crc32(word.encode()) % BUCKETS
-
-
-def count_page_words(pages: DataFrame) -> dict[str, int]:
-    """The commonest words of all pages with their counts, and the seed words.
-
-    Words about as common as one another are all in or all out, so that at most DICTIONARY_WORDS
-    reach Spark's driver, whatever the number of tasks.
+def cut(name: str, counts: dict[str, int], total: int) -> list[str]:
+    """The likeliest words of a run-together name; ``counts`` has those of its substrings that are words.
+
+    An unknown word costs more with each letter than the letters of known words do.
     """
+    unknown = log(total)
+    best = [(0.0, 0)]
+    for end in range(1, len(name) + 1):
+        whole = []
+        for start in range(max(0, end - LONGEST_WORD), end):
+            count = counts.get(name[start:end])
+            cost = log(total / count) if count else unknown + 2.3 * (end - start)
+            whole.append((best[start][0] + cost, start))
+        best.append(min(whole))
+    words, end = [], len(name)
+    while end:
+        start = best[end][1]
+        words.append(name[start:end])
+        end = start
+    return words[::-1]
+
+
+def count_page_words(pages: DataFrame) -> DataFrame:
+    """(word, n): every word of all pages, and the seed words as if they were common."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -134,50 +103,76 @@ def count_page_words(pages: DataFrame) -> dict[str, int]:
 
     words = stored(pages.select("html").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")),
                    "page-words")
-    # Steps of an eighth of a doubling: a few hundred at most, however many words there are.
-    step = F.floor(F.log2("n") * 8)
-    steps = words.groupBy(step.alias("step")).count().toPandas().sort_values("step", ascending=False)
-    fitting = steps["step"][steps["count"].cumsum() <= DICTIONARY_WORDS]
-    common = words.where(step >= int(fitting.min()) if len(fitting) else F.lit(False)).toPandas()
-    counts = dict(zip(common["word"], common["n"].tolist()))
-    floor = max(SEED_COUNT, sum(counts.values()) // 20_000)
-    for word in (*BLOCKED_WORDS, *ALLOWED_WORDS, *JOINING_WORDS):
-        counts[word] = max(counts.get(word, 0), floor)
-    return counts
-
-
-def learn_words(urls: DataFrame, counts: dict[str, int]) -> np.ndarray:
-    """Log odds of ``block`` over ``allow`` by word bucket, the last entry those of the classes.
-
-    ``urls`` has host and path. Words are hashed into a fixed number of buckets, so the model has
-    the same size for any crawl.
-    """
-    dictionary = urls.sparkSession.sparkContext.broadcast(counts)
-    seeds = frozenset(BLOCKED_WORDS)
+    floor = max(SEED_COUNT, (words.agg(F.sum("n")).first()[0] or 0) // 20_000)
+    seeds = {*BLOCKED_WORDS, *ALLOWED_WORDS, *JOINING_WORDS}
+    common = pages.sparkSession.createDataFrame([(word, floor) for word in sorted(seeds)], "word string, n long")
+    return words.unionByName(common).groupBy("word").agg(F.max("n").alias("n"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter, found = NameCutter(dictionary.value), np.zeros((BUCKETS + 1, 2), np.int64)
+
+def cut_names(names: DataFrame, words: DataFrame) -> DataFrame:
+    """(name, words): each of the distinct ``names`` cut by the counts of all ``words``."""
+    total = (words.agg(F.sum("n")).first()[0] or 0) + 1
+
+    def substrings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in batch["name"].to_pylist():
+                parts = {name[start:end] for start in range(len(name))
+                         for end in range(start + 1, min(len(name), start + LONGEST_WORD) + 1)}
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(parts), pa.string()),
+                                                  pa.array(list(parts), pa.string())], ["name", "word"])
+
+    def cut_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for host, path in zip(batch["host"].to_pylist(), batch["path"].to_pylist()):
-                host_words, path_words = cutter.words(host, path)
-                blocked = int(not seeds.isdisjoint(host_words))
-                found[BUCKETS, blocked] += 1
-                for word in (*host_words, *path_words):
-                    found[bucket(word), blocked] += 1
-        used = np.flatnonzero(found.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used, 0]), pa.array(found[used, 1])],
-                                         ["bucket", "allowed", "blocked"])
-
-    rows = (urls.select("host", "path").mapInArrow(count, "bucket long, allowed long, blocked long")
-            .groupBy("bucket").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")).toPandas())
-    totals = np.zeros((BUCKETS + 1, 2))
-    totals[rows["bucket"].to_numpy(int)] = rows[["allowed", "blocked"]].to_numpy(float)
-    for column, words in enumerate((ALLOWED_WORDS, BLOCKED_WORDS)):
-        np.add.at(totals, (np.array([bucket(word) for word in words]), column), 1)
-        totals[BUCKETS, column] += 1
-    kinds = np.count_nonzero(totals[:-1].any(axis=1))
-    likely = np.log((totals[:-1] + 0.1) / (totals[:-1].sum(axis=0) + 0.1 * kinds))
-    return np.append(likely[:, 1] - likely[:, 0], np.log(totals[BUCKETS, 1] / totals[BUCKETS, 0]))
+            found = [cut(name, {x["word"]: x["n"] for x in known or ()}, total)
+                     for name, known in zip(batch["name"].to_pylist(), batch["known"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch["name"], pa.array(found, pa.list_(pa.string()))], ["name", "words"])
+
+    known = (names.mapInArrow(substrings, "name string, word string").join(words, "word")
+             .groupBy("name").agg(F.collect_list(F.struct("word", "n")).alias("known")))
+    return names.join(known, "name", "left").mapInArrow(cut_each, "name string, words array<string>")
+
+
+def url_words(urls: DataFrame, words: DataFrame) -> DataFrame:
+    """(host, path, word, times, blocked, n) for each word of each distinct URL; numbers become ``#``.
+
+    ``n`` is the number of rows with that URL; ``blocked`` says whether its host names a seed word.
+    URLs without words have one row, whose word is NULL.
+    """
+    distinct = stored(urls.groupBy("host", "path").agg(F.count("*").alias("n")), "distinct-urls")
+
+    def tokens(text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(TOKENS.pattern), F.lit(0))
+
+    hosts = distinct.select("host").distinct()
+    parts = hosts.select("host", F.explode_outer(tokens(F.col("host"))).alias("name"))
+    names = parts.select("name").where(F.col("name").rlike("^[a-z]")).distinct()
+    pieces = parts.join(stored(cut_names(names, words), "cut-names"), "name", "left").select(
+        "host", F.coalesce("words", F.when(F.col("name").isNotNull(), F.array(F.lit("#"))), F.array()).alias("words"))
+    cut_hosts = pieces.groupBy("host").agg(F.flatten(F.collect_list("words")).alias("host_words"))
+    seeds = F.array(*[F.lit(word) for word in BLOCKED_WORDS])
+    path_words = F.transform(tokens(F.lower("path")), lambda x: F.when(x.rlike("^[0-9]"), "#").otherwise(x))
+    return (distinct.join(cut_hosts, "host")
+            .select("host", "path", "n", F.arrays_overlap("host_words", seeds).cast("int").alias("blocked"),
+                    F.explode_outer(F.concat("host_words", path_words)).alias("word"))
+            .groupBy("host", "path", "n", "blocked", "word").agg(F.count("*").alias("times")))
+
+
+def word_odds(found: DataFrame) -> tuple[DataFrame, float]:
+    """(word, odds): log odds of ``block`` over ``allow`` for each word of ``url_words``; and those of the classes."""
+    spark = found.sparkSession
+    seeds = spark.createDataFrame([(word, int(word in ALLOWED_WORDS), int(word in BLOCKED_WORDS))
+                                   for word in (*ALLOWED_WORDS, *BLOCKED_WORDS)], "word string, allowed long, blocked long")
+    seen = F.col("times") * F.col("n")
+    counts = stored(found.where("word is not null")
+                    .select("word", (seen * (1 - F.col("blocked"))).alias("allowed"), (seen * F.col("blocked")).alias("blocked"))
+                    .unionByName(seeds).groupBy("word").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")),
+                    "url-word-counts")
+    kinds, allowed, blocked = counts.agg(F.count("*"), F.sum("allowed"), F.sum("blocked")).first()
+    odds = (F.log((F.col("blocked") + 0.1) / (blocked + 0.1 * kinds))
+            - F.log((F.col("allowed") + 0.1) / (allowed + 0.1 * kinds)))
+    classes = found.select("host", "path", "n", "blocked").distinct().groupBy("blocked").agg(F.sum("n")).collect()
+    rows = {0: 0, 1: 0} | {row[0]: row[1] for row in classes}
+    return counts.select("word", odds.alias("odds")), log((rows[1] + 1) / (rows[0] + 1))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
@@ -186,21 +181,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     ``rules`` maps host and path to ``allow`` or ``block``. URLs that are NULL or have no ``://``
     have neither host nor path; with no words to judge, the class shares decide.
     """
-    spark = pages.sparkSession
     urls = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
-    counts = count_page_words(pages)
-    odds = spark.sparkContext.broadcast(learn_words(urls, counts))
-    dictionary = spark.sparkContext.broadcast(counts)
-
-    @F.pandas_udf("double")
-    def log_odds(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        cutter = NameCutter(dictionary.value)
-        for hosts, paths in batches:
-            words = [[*a, *b] for a, b in map(cutter.words, hosts, paths)]
-            yield pd.Series([odds.value[-1] + sum(odds.value[bucket(word)] for word in found) for found in words])
-
-    judged = urls.withColumns({"rule": longest_rule(F.col("host"), F.col("path"), list(rules)),
-                               "block_log_odds": log_odds("host", "path")})
+    found = stored(url_words(urls, stored(count_page_words(pages), "name-words")), "url-words")
+    odds, classes = word_odds(found)
+    scores = (found.join(odds, "word", "left").groupBy("host", "path")
+              .agg((F.coalesce(F.sum(F.col("odds") * F.col("times")), F.lit(0.0)) + classes).alias("block_log_odds")))
+    judged = urls.join(scores, ["host", "path"], "left").withColumn(
+        "rule", longest_rule(F.col("host"), F.col("path"), list(rules)))
     listed = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])[F.col("rule")] if rules else F.lit(None)
     model = F.when(F.col("block_log_odds") > 0, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce(listed, model).alias("verdict"), "block_log_odds")

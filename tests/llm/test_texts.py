@@ -203,6 +203,17 @@ def test_url_rules_and_word_cuts(spark):
     assert (found[1]["host"], found[1]["path"], found[6]["host"], found[7]["path"]) == ("www.example.com", "/en/1", "", "")
 
 
+def test_rare_words_of_a_large_crawl_keep_host_names_whole(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    many = ["q" + "".join(letters[at // 26 ** k % 26] for k in range(4)) for at in range(120_000)]  # made-up words
+    rows = [(at, f"http://site{at}.org/", " ".join(many[at::10] * 2)) for at in range(10)]
+    rows += [(10, "http://alphabets.org/", "alphabets"), (11, "http://essex.org/", "essex"), (12, "http://freebets.org/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {row["page_id"]: row["verdict"] for row in url_filter.judge_urls(pages, {}).collect()}
+    assert len(found) == 13
+    assert (found[10], found[11], found[12]) == ("allow", "allow", "block")
+
+
 def test_warc_derivatives_point_to_their_response(spark):
     body = "<title>T</title><script>x</script><p>One &amp; two</p>"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nServer: made-up\r\n\r\n{body}"
