@@ -2,7 +2,9 @@
 
 Paragraphs pass points for their length and commas to the elements around them, less the share
 of their text that is links. The best element and the siblings that read like it are the article.
-Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are left out.
+Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are left out. Names
+such as ``has-sidebar`` also stand on what holds the article, so an element isn't left out for its
+name or role if it is or holds an article, or holds most of the page's text.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from riskloom.llm.storage import table
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr img".split())
-LEFT_OUT = frozenset("head script style noscript template nav footer aside form button select textarea iframe "
+LEFT_OUT = frozenset("head script style noscript template nav footer aside button select textarea iframe "
                      "object embed svg canvas audio video menu dialog title".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article main".split())
@@ -32,6 +34,7 @@ FURNITURE = frozenset("ad ads advert adverts advertisement advertising banner br
                       "comentarios cookie cookies consent disqus footer login masthead menu modal nav navbar navigation "
                       "newsletter notice notices pagination popup promo promoted related replies respond share sharing "
                       "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+READERS = frozenset("comment comments comentarios disqus replies respond".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
 NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 CUT_TAG = re.compile(r"<[!/?a-zA-Z][^<>]*\Z")
@@ -39,26 +42,31 @@ SIBLING_SHARE = 0.2
 
 
 class Element:
-    __slots__ = ("tag", "parent", "children", "left_out", "score", "chars", "link_chars")
+    __slots__ = ("tag", "parent", "children", "left_out", "named", "score", "chars", "link_chars")
 
     def __init__(self, tag: str, parent: Element | None, left_out: bool):
         self.tag, self.parent, self.left_out = tag, parent, left_out
         self.children: list[Element | str] = []
+        self.named: frozenset[str] = frozenset()
         self.score, self.chars, self.link_chars = 0.0, 0, 0
 
 
 def is_furniture(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
-    if tag in LEFT_OUT:
-        return True
+    """Whether an element is left out whatever it holds."""
+    return tag in LEFT_OUT or any(name == "hidden" for name, _ in attributes)
+
+
+def furniture_names(tag: str, attributes: list[tuple[str, str | None]]) -> frozenset[str]:
+    """Words in an element's class, id and role, or its tag, that suggest furniture."""
+    found = {tag} if tag == "form" else set()
     for name, value in attributes:
         if not value or tag in ("html", "body"):
             continue
         if name in ("class", "id"):
-            if any(part.lower() in FURNITURE for part in NAME_PARTS.findall(value)):
-                return True
+            found.update(FURNITURE.intersection(part.lower() for part in NAME_PARTS.findall(value)))
         elif name == "role" and value.lower() in FURNITURE_ROLES:
-            return True
-    return any(name == "hidden" for name, _ in attributes)
+            found.add(value.lower())
+    return frozenset(found)
 
 
 class TreeBuilder(HTMLParser):
@@ -67,6 +75,7 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("#root", None, False)
+        self.named: list[Element] = []
 
     def close_open(self, kinds, stops) -> None:
         element = self.at
@@ -87,6 +96,9 @@ class TreeBuilder(HTMLParser):
         element = Element(tag, self.at, self.at.left_out or is_furniture(tag, attrs))
         if tag == "header" and not self.inside(CONTAINERS):
             element.left_out = True
+        if not element.left_out and (names := furniture_names(tag, attrs)):
+            element.named = names
+            self.named.append(element)
         self.at.children.append(element)
         if tag not in VOID:
             self.at = element
@@ -148,6 +160,63 @@ def blocks(top: Element) -> Iterator[tuple[Element, str, int]]:
         yield owner, text, linked
 
 
+def around_articles(root: Element) -> set[Element]:
+    """The page's articles, ``main``, and all elements that hold one; comments marked up as articles don't count."""
+    around: set[Element] = set()
+    stack = [(root, False, False)]
+    while stack:
+        element, in_article, in_comments = stack.pop()
+        comment = in_article or in_comments and not READERS.isdisjoint(element.named)
+        if element.tag == "main" or element.tag == "article" and not comment:
+            above = element
+            while above is not None and above not in around:
+                around.add(above)
+                above = above.parent
+        in_article = in_article or element.tag == "article"
+        in_comments = in_comments or not READERS.isdisjoint(element.named)
+        stack.extend((child, in_article, in_comments) for child in element.children
+                     if isinstance(child, Element) and not child.left_out)
+    return around
+
+
+def plain_chars(root: Element) -> tuple[dict[Element, int], dict[Element, int]]:
+    """Characters outside links in each element: all, and those in no named element further down."""
+    held: dict[Element, int] = {}
+    own: dict[Element, int] = {}
+    for element, text, linked in blocks(root):
+        plain, nearest = max(0, len(text) - linked), True
+        while element is not None:
+            held[element] = held.get(element, 0) + plain
+            if nearest:
+                own[element] = own.get(element, 0) + plain
+            nearest = nearest and not element.named
+            element = element.parent
+    return held, own
+
+
+def leave_out_named(root: Element, named: list[Element]) -> None:
+    """Leave out the elements with furniture names, except articles, what holds one, and what holds most text."""
+    around = around_articles(root)
+    held, own = plain_chars(root)
+    others = []
+    for element in named:
+        if element in around:
+            continue
+        if READERS.isdisjoint(element.named):
+            others.append(element)
+            continue
+        # Comments may be longer than the article, so there must be hardly any text beside them.
+        beside, above = 0, element.parent
+        while above is not None:
+            if above.named or above is root:
+                beside += own.get(above, 0)
+            above = above.parent
+        element.left_out = 2 * held.get(element, 0) <= held.get(root, 0) or 20 * beside >= held[element]
+    held, _ = plain_chars(root)
+    for element in others:
+        element.left_out = 2 * held.get(element, 0) <= held.get(root, 0)
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, in page order, joined by a space; empty if the page has no text."""
     if not html:
@@ -155,6 +224,8 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(CUT_TAG.sub("", html))
     builder.close()
+    if builder.named:
+        leave_out_named(builder.root, builder.named)
     scored: list[Element] = []
     for element, text, linked in blocks(builder.root):
         share = min(1.0, linked / len(text))

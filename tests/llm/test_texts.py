@@ -192,6 +192,20 @@ def test_main_text_leaves_furniture_out():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p></p>") == ""
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar"><p>{0}</p><p>{1}</p></div><div class="sidebar">Other things</div>',
+    '<article class="post category-advertising"><p>{0}</p><p>{1}</p></article><div class="ad">Buy this</div>',
+    '<div id="social-wrapper"><div class="ad">Buy this</div><main><p>{0}</p><p>{1}</p></main></div>',
+    '<form id="page"><div class="menu">Menu</div><article><p>{0}</p><p>{1}</p></article></form>',
+    '<article><p>{0}</p><p>{1}</p><div id="comments"><article class="comment"><p>No, never.</p></article></div></article>',
+    '<div class="post has-comments"><p>{0}</p><p>{1}</p><div id="comments"><p>' + "No, never. " * 50 + '</p></div></div>',
+    '<div><p>{0}</p><p>{1}</p></div><ol class="comments"><li><article class="comment">' + "No. " * 99 + '</article></ol>',
+])
+def test_names_of_furniture_do_not_hide_the_article(page):
+    said = "The first paragraph, which says a lot.", "The second one, which adds to it."
+    assert html_text.main_text("<html><body>" + page.format(*said) + "</body></html>") == " ".join(said)
+
+
 def test_url_rules_and_word_cuts(spark):
     rows = [(1, "http://WWW.example.com/en/1?x", ""), (2, "https://a.example.com/en/", ""), (3, "http://x.net/es/", ""),
             (4, "http://freecasinobets.org/", ""), (5, "http://citynews.org/open", None), (6, None, None), (7, "no scheme", "")]
