@@ -1,7 +1,7 @@
 """Main text of web pages by scoring their element tree.
 
 Paragraphs pass points for their length and commas to the elements around them, less the share
-of their text that is links. The best element and the siblings that read like it are the article.
+of their text that is links. The best element and all that stands beside it, except lists of links, are the article.
 Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are left out. Names
 such as ``has-sidebar`` also stand on what holds the article, so an element isn't left out for its
 name or role if it is or holds an article, or holds most of the page's text.
@@ -38,7 +38,6 @@ READERS = frozenset("comment comments comentarios disqus replies respond".split(
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
 NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 CUT_TAG = re.compile(r"<[!/?a-zA-Z][^<>]*\Z")
-SIBLING_SHARE = 0.2
 
 
 class Element:
@@ -250,18 +249,18 @@ def main_text(html: str | None) -> str:
             best = around
         around = around.parent
     if best.parent is None or best.tag == "body":
-        kept = [best]
-    else:
-        kept = [e for e in best.parent.children if isinstance(e, Element) and not e.left_out and (e is best or alike(e, best))]
-    return " ".join(text for element in kept for _, text, _ in blocks(element))
-
-
-def alike(element: Element, best: Element) -> bool:
-    """Whether a sibling of the best element belongs to the article."""
-    links = element.link_chars / max(1, element.chars)
-    if element.tag in HEADINGS or element.tag == "p":
-        return links < 0.5
-    return links < 0.3 and element.score >= SIBLING_SHARE * best.score
+        return " ".join(text for _, text, _ in blocks(best))
+    for element in best.parent.children:
+        if isinstance(element, Element) and element is not best and element.tag not in INLINE:
+            element.left_out = element.left_out or mostly_links(element)
+    # Bare text beside the best element, with the links in it, is judged block by block.
+    return " ".join(text for owner, text, linked in blocks(best.parent) if owner is not best.parent or 2 * linked < len(text))
+
+
+def mostly_links(element: Element) -> bool:
+    """Whether a sibling of the best element is a list of links instead of a part of the article."""
+    most = 0.5 if element.tag in HEADINGS or element.tag == "p" else 0.3
+    return element.link_chars >= most * max(1, element.chars)
 
 
 def article_text(html: str | Column) -> Column:

@@ -206,6 +206,13 @@ def test_names_of_furniture_do_not_hide_the_article(page):
     assert html_text.main_text("<html><body>" + page.format(*said) + "</body></html>") == " ".join(said)
 
 
+def test_short_sections_and_bare_text_beside_the_best_element_stay():
+    long = "A long section, with many words, and commas, too. " * 20
+    page = f"""<body><div id=page>Bare text, with <a href=x>a link</a>, first.<div><p>{long}</p><p>{long}</p></div>
+    <div><p>A short end.</p></div><div><a href=y>More</a> <a href=z>of this</a></div><a href=w>Next page</a></div></body>"""
+    assert html_text.main_text(page) == " ".join(f"Bare text, with a link, first. {long} {long} A short end.".split())
+
+
 def test_url_rules_and_word_cuts(spark):
     rows = [(1, "http://WWW.example.com/en/1?x", ""), (2, "https://a.example.com/en/", ""), (3, "http://x.net/es/", ""),
             (4, "http://freecasinobets.org/", ""), (5, "http://citynews.org/open", None), (6, None, None), (7, "no scheme", "")]
