@@ -192,6 +192,18 @@ def test_main_text_leaves_furniture_out():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p></p>") == ""
 
 
+def test_copied_passages_are_leaks_without_their_answer(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(2000)]
+    items = [[rng.choice(words) for _ in range(30)] for _ in range(6)]
+    said = [*items[:3], *(item[:4] + item[7:15] + item[18:] for item in items[3:])]  # the last three are reworded
+    texts = [" ".join([*rng.choices(words, k=100), *item, *rng.choices(words, k=100)]) for item in said]
+    texts[5] = texts[5].replace(" ".join(said[5]), " ".join(said[5]) + " answer5 stands here")
+    benchmark = [(at, " ".join(item), f"answer{at} stands here") for at, item in enumerate(items)]
+    found = decontamination.benchmark_leaks(frame(spark, texts), spark.createDataFrame(benchmark, "item_id long, text string, answer string"))
+    assert {(row["doc_id"], row["item_id"]) for row in found.collect()} == {(0, 0), (1, 1), (2, 2), (5, 5)}
+
+
 @pytest.mark.parametrize("page", [
     '<div class="content has-sidebar"><p>{0}</p><p>{1}</p></div><div class="sidebar">Other things</div>',
     '<article class="post category-advertising"><p>{0}</p><p>{1}</p></article><div class="ad">Buy this</div>',
