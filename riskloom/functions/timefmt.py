@@ -23,8 +23,14 @@ def parse_event_time(text: str | Column, fmt: str = EVENT_TIME_FORMAT) -> Column
 
 
 def epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since the epoch of a ``timestamp_ntz`` read as UTC wall-clock time."""
-    return F.unix_micros(F.to_utc_timestamp(_col(ts).cast("timestamp"), "UTC"))
+    """Microseconds since the epoch of a ``timestamp_ntz`` read as UTC wall-clock time.
+
+    It is put together from the date and the time of day, as a cast to ``timestamp`` would go
+    through the session's time zone and its summer time.
+    """
+    t = _col(ts).cast("timestamp_ntz")
+    seconds = F.unix_date(t.cast("date")).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
 
 
 def floor_div(a: Column, b: int) -> Column:

@@ -8,6 +8,8 @@ is Spark MLlib gradient-boosted trees, so it runs distributed over the examples.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -27,8 +29,8 @@ NUMERIC_FEATURES = ("amount_value", "amount_missing", "risk_score_value", "tier_
 HOLDOUT_MODULUS = 5
 
 
-def training_examples(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per labeled transaction id with its feature columns, label and hold-out mark."""
+def transaction_features(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per transaction id with its feature columns, none of which is NULL."""
     cards = read_table(spark, folder, "card_txns")
     rec = tx.with_registry_flags(tx.tiered_records(cards).drop("merchant_blacklisted"),
                                  read_table(spark, folder, "merchant_registry"))
@@ -37,16 +39,9 @@ def training_examples(spark: SparkSession, folder: str) -> DataFrame:
     reg = read_table(spark, folder, "merchant_registry").select(
         F.col("merchant").alias("_rm"), F.col("category"))
     rec = rec.join(reg, rec["merchant"] == reg["_rm"], "left").drop("_rm")
-    latest = fl.latest_record_per_id(rec)
-    labels = fl.latest_reports(read_table(spark, folder, "fraud_reports")).select("transaction_id", "confirmed")
-    ex = latest.join(labels.withColumnRenamed("transaction_id", "_tid"),
-                     F.col("transaction_id").eqNullSafe(F.col("_tid"))).drop("_tid")
     ev = timefmt.parse_event_time("timestamp")
-    return ex.select(
+    return fl.latest_record_per_id(rec).select(
         "transaction_id",
-        F.col("confirmed").alias("label_bool"),
-        F.col("confirmed").cast("double").alias("label"),
-        (F.pmod(F.crc32(F.col("transaction_id").cast("binary")), F.lit(HOLDOUT_MODULUS)) == 0).alias("in_holdout"),
         F.coalesce(F.col("amount").cast("double"), F.lit(0.0)).alias("amount_value"),
         F.col("amount").isNull().cast("double").alias("amount_missing"),
         F.coalesce(F.col("risk_score"), F.lit(0.0)).alias("risk_score_value"),
@@ -63,6 +58,19 @@ def training_examples(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("category"), F.lit("unknown")).alias("category"))
 
 
+def labeled(features: DataFrame, reports: DataFrame) -> DataFrame:
+    """The features of every reported transaction, with the outcome of its latest report and a hold-out mark."""
+    outcomes = fl.latest_reports(reports).select(F.col("transaction_id").alias("_tid"), F.col("confirmed").alias("label_bool"))
+    return features.join(outcomes, F.col("transaction_id").eqNullSafe(F.col("_tid"))).drop("_tid").withColumns({
+        "label": F.col("label_bool").cast("double"),
+        "in_holdout": F.pmod(F.crc32(F.col("transaction_id").cast("binary")), F.lit(HOLDOUT_MODULUS)) == 0})
+
+
+def training_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per labeled transaction id with its feature columns, label and hold-out mark."""
+    return labeled(transaction_features(spark, folder), read_table(spark, folder, "fraud_reports"))
+
+
 def build_pipeline(max_iter: int = 10, max_depth: int = 4, seed: int = 7) -> Pipeline:
     indexer = StringIndexer(inputCol="category", outputCol="category_index", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=list(NUMERIC_FEATURES), outputCol="features", handleInvalid="keep")
@@ -136,3 +144,25 @@ def fraud_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def fraud_model_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """How well the classifier ranks reported transactions that it did not learn from."""
     return holdout_metrics(fraud_model_scores(spark, folder))
+
+
+#: Reports up to this moment are known when unreported transactions are scored.
+DEFAULT_CUTOFF = dt.datetime(2026, 3, 1)
+
+
+def unreported_fraud_scores(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
+    """Score every transaction without a report by ``cutoff``, learning from the reports known then.
+
+    score is the estimated share of frauds among such transactions, from 0 to 1. Without known
+    reports of both outcomes, every transaction gets their share of frauds, or 0.5 with no report.
+    """
+    reports = read_table(spark, folder, "fraud_reports")
+    known = reports.where(F.col("reported_at") <= F.lit(cutoff).cast("timestamp_ntz"))
+    features = materialize(transaction_features(spark, folder))
+    examples = materialize(labeled(features, known))
+    unreported = features.join(known.select("transaction_id"), "transaction_id", "left_anti")
+    share = examples.agg(F.avg("label")).first()[0]
+    if share in (None, 0.0, 1.0):
+        return unreported.select("transaction_id", F.lit(0.5 if share is None else share).alias("score"))
+    model = build_pipeline().fit(examples)
+    return model.transform(unreported).select("transaction_id", vector_to_array("probability")[1].alias("score"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import ledger as lg
 from riskloom.operators import quality as q
 from riskloom.operators import sales as sl
+from riskloom.operators import shifts
 from riskloom.session import scratch_path
 from riskloom.sources.tables import read_table
 
@@ -122,3 +123,8 @@ def ledger_appended(spark: SparkSession, folder: str, cutoff: dt.datetime = dt.d
     path = scratch_path(spark, "ledger")
     lg.append_load(records.where(early), path, first_ts)
     return lg.append_load(records.where(~early), path, second_ts)
+
+
+def ledger_shift_report(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Whether each day's amounts and risk scores are distributed like those of the ``days`` before."""
+    return shifts.distribution_shifts(shifts.value_counts(read_table(spark, folder, "ledger_rows")), days)

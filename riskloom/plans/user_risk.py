@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators import profiles
 from riskloom.operators import user_risk as ur
 from riskloom.sources import api_json as aj
 from riskloom.sources.tables import read_table
@@ -110,3 +111,8 @@ def user_risk_incremental_merge(spark: SparkSession, folder: str,
                             signals.where(F.col("observed_at") <= c), run_ts1)
     second = user_risk_table(responses, signals, run_ts2)
     return ur.merge_user_risk(first, second).select(*ur.USER_RISK_COLUMNS)
+
+
+def user_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dated version of each API user's username, email and company."""
+    return profiles.profile_versions(aj.user_fields(aj.api_objects(_responses(spark, folder), "/users")))

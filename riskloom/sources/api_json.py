@@ -27,6 +27,10 @@ def _objects(body: str | Column = "body") -> Column:
     return F.when(whole, F.try_variant_get(both, "$[0]", "array<variant>"))
 
 
+def _is_object(element: Column) -> Column:
+    return F.schema_of_variant(element).startswith("OBJECT")
+
+
 def classify_bodies(responses: DataFrame) -> DataFrame:
     """Adds ``body_state`` (empty / parsed / broken), ``_arr`` and ``objects``.
 
@@ -34,7 +38,7 @@ def classify_bodies(responses: DataFrame) -> DataFrame:
     empty body; anything else is ``broken``.
     """
     arr = F.col("_arr")
-    all_objects = F.forall(arr, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+    all_objects = F.forall(arr, _is_object)
     state = (F.when(F.col("body").isNull() | (F.col("body") == ""), F.lit("empty"))
              .when(arr.isNotNull() & all_objects, F.lit("parsed"))
              .otherwise(F.lit("broken")))
@@ -43,14 +47,13 @@ def classify_bodies(responses: DataFrame) -> DataFrame:
 
 
 def response_health(responses: DataFrame) -> DataFrame:
-    """Per endpoint and status: responses, parsed, empty and broken bodies, objects parsed."""
-    c = classify_bodies(responses)
+    """Per endpoint and status: responses, empty bodies, parsed ones (any valid JSON array), broken ones, and objects."""
+    c = responses.withColumn("_arr", _objects("body"))
+    empty, parsed = F.col("body").isNull() | (F.col("body") == ""), F.col("_arr").isNotNull()
     return c.groupBy("endpoint", "status_code").agg(
-        F.count(F.lit(1)).alias("responses"),
-        F.count_if(F.col("body_state") == "empty").alias("empty"),
-        F.count_if(F.col("body_state") == "parsed").alias("parsed"),
-        F.count_if(F.col("body_state") == "broken").alias("broken"),
-        F.sum(F.col("objects").cast("long")).alias("objects"))
+        F.count(F.lit(1)).alias("responses"), F.count_if(empty).alias("empty"), F.count_if(parsed).alias("parsed"),
+        F.count_if(~empty & ~parsed).alias("broken"),
+        F.sum(F.coalesce(F.size(F.filter("_arr", _is_object)), F.lit(0)).cast("long")).alias("objects"))
 
 
 def quarantined(responses: DataFrame) -> DataFrame:

@@ -14,11 +14,18 @@ from riskloom.plans import file_loads_sql as fs
 from riskloom.plans import fraud_reports as fr
 from riskloom.plans import ledger_reports as lr
 from riskloom.plans import ledger_reports_sql as ls
+from riskloom.plans import payment_reports as pr
+from riskloom.plans import payment_reports_sql as ps
 from riskloom.plans import user_risk as ur
 from riskloom.plans import user_risk_sql as us
 from tests.helpers import sorted_rows
 
 CASES = {
+    "user_transaction_bursts": (pr.user_transaction_bursts, ps.USER_TRANSACTION_BURSTS_SQL),
+    "merchant_name_matching": (pr.merchant_name_matching, ps.MERCHANT_NAME_MATCHING_SQL),
+    "known_at_payment": (pr.known_at_payment, ps.KNOWN_AT_PAYMENT_SQL),
+    "user_profile_history": (ur.user_profile_history, ps.USER_PROFILE_HISTORY_SQL),
+    "ledger_shift_report": (lr.ledger_shift_report, ps.LEDGER_SHIFT_REPORT_SQL),
     "tiered": (cr.tiered_transactions, cs.TIERED_FRAUD_SQL),
     "risk_scores": (cr.risk_scores, cs.RISK_SCORES_SQL),
     "risk_tiers": (cr.risk_tiers, cs.RISK_TIERS_SQL),
