@@ -15,16 +15,16 @@ def upsert_high_risk(history: DataFrame | None, scored: DataFrame) -> DataFrame:
 
     A high-risk record inserts its id or replaces the stored row; any other record changes
     nothing, so an older high-risk version stays even when a later version is low. Set-wise this
-    is: per id, the last high-risk record by seq, replacing the stored row when present.
+    is: per id, the last high-risk record by seq. ``seq`` is kept with each row, so a record that is
+    delivered late never replaces a newer one.
     """
-    hits = scored.where(F.col("is_high_risk"))
-    cols = [c for c in HISTORY_COLUMNS if c != "transaction_id"] + ["seq"]
-    latest = hits.groupBy("transaction_id").agg(F.max_by(F.struct(*cols), F.col("seq")).alias("_v"))
-    latest = latest.select("transaction_id", *[F.col(f"_v.{c}").alias(c) for c in HISTORY_COLUMNS[1:]])
-    if history is None:
-        return latest
-    kept = history.select(*HISTORY_COLUMNS).join(latest.select("transaction_id"), "transaction_id", "left_anti")
-    return kept.unionByName(latest)
+    columns = [*HISTORY_COLUMNS, "seq"]
+    hits = scored.where(F.col("is_high_risk")).select(*columns)
+    if history is not None:
+        hits = history.select(*columns).unionByName(hits)
+    values = [name for name in columns if name != "transaction_id"]
+    latest = hits.groupBy("transaction_id").agg(F.max_by(F.struct(*values), F.col("seq")).alias("_v"))
+    return latest.select("transaction_id", *[F.col(f"_v.{name}").alias(name) for name in values])
 
 
 def history_summary(history: DataFrame) -> DataFrame:

@@ -102,17 +102,15 @@ def merge_user_risk(target: DataFrame, source: DataFrame, key: str = "user_id")
     return j.select(*cols)
 
 
-def assign_missing_ids(table: DataFrame, key: str = "user_id") -> DataFrame:
-    """Give rows without an ``id`` dense new ids after the current maximum, in key order.
+def assign_missing_ids(table: DataFrame, last_id: int = 0, key: str = "user_id") -> DataFrame:
+    """Give rows without an ``id`` dense new ids after ``last_id``, in key order.
 
     Existing ids are kept. New ids come from the distributed ranking (no single-task window).
     """
     from riskloom.operators.ranking import global_rank
     if "id" not in table.columns:
         table = table.withColumn("id", F.lit(None).cast("long"))
-    top = table.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
-    fresh = global_rank(table.where(F.col("id").isNull()).drop("id"), [F.col(key).asc()], "_n")
-    fresh = fresh.crossJoin(F.broadcast(top)).withColumn("id", F.col("_top") + F.col("_n")).drop("_top", "_n")
+    fresh = global_rank(table.where(F.col("id").isNull()).drop("id"), [F.col(key).asc()], "id", start=last_id)
     return table.where(F.col("id").isNotNull()).unionByName(fresh)
 
 

@@ -30,7 +30,7 @@ from riskloom.operators import user_risk as ur
 from riskloom.operators import reconcile as rc
 from riskloom.plans import user_risk as urp
 from riskloom.sources import api_json as aj
-from riskloom.sources.schemas import STAFF_MASTER
+from riskloom.sources.stored_tables import KeyedTable
 from riskloom.sources.tables import read_table
 
 DEFAULT_RUN_TS = dt.datetime(2026, 4, 1, 0, 0, 0)
@@ -67,21 +67,16 @@ def run_tiered_fraud(spark: SparkSession, input_dir: str, output_dir: str,
 
 
 def run_high_risk_history(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
-    """Export scored records as CSV and upsert high-risk ones into a keyed history table.
+    """Export scored records as CSV and upsert high-risk ones into the stored history, one row per transaction.
 
-    The history lives in versioned folders: the new version is the previous one with this
-    run's upserts applied, written to a fresh folder, so a rerun on the same input produces
-    the same history.
+    A rerun on the same input leaves the history as it is.
     """
     scored = tx.with_high_risk(tx.with_risk_score(tx.txn_records(read_table(spark, input_dir, "card_txns"))))
     _csv(scored.select(*hist.HISTORY_COLUMNS), f"{output_dir}/scored_csv")
-    from riskloom.streaming import common
-    versions = common.slice_values(spark, f"{output_dir}/history", "version")
-    previous = spark.read.parquet(f"{output_dir}/history/version={versions[-1]}") if versions else None
-    new = hist.upsert_high_risk(previous, scored)
-    target = (versions[-1] + 1) if versions else 1
-    new.write.mode("overwrite").parquet(f"{output_dir}/history/version={target}")
-    history = spark.read.parquet(f"{output_dir}/history/version={target}")
+    table = KeyedTable(spark, f"{output_dir}/history", "transaction_id")
+    hits = scored.where("is_high_risk").select(*hist.HISTORY_COLUMNS, "seq")
+    history = table.merge(hits, hist.upsert_high_risk)
+    history = (hits if history is None else history).select(*hist.HISTORY_COLUMNS)
     return {"history": history, "summary": hist.history_summary(history)}
 
 
@@ -103,29 +98,26 @@ def run_quality_gate(spark: SparkSession, input_dir: str, output_dir: str) -> di
 
 
 def run_staff_master_sync(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
-    """Validate staff files, quarantine rejected ones, check constraints, write a new master.
+    """Validate staff files, quarantine rejected ones, and merge the others into the stored master.
 
-    Masters are versioned folders below ``output_dir/master``: a run reads the latest version
-    (the input table ``staff_master`` on the first run) and writes the next one, so a rerun with
-    the same files produces an identical master. A constraint violation stops the write.
+    The first run starts the master from the input table ``staff_master``. A rerun with the same
+    files changes nothing. A constraint violation stops the merge before it counts.
     """
-    from riskloom.streaming import common
-    lines = read_table(spark, input_dir, "staff_feed_lines")
-    versions = common.slice_values(spark, f"{output_dir}/master", "version")
-    master = (spark.read.schema(STAFF_MASTER).parquet(f"{output_dir}/master/version={versions[-1]}") if versions
-              else read_table(spark, input_dir, "staff_master"))
-    rows, rejected = ms.accepted_rows(lines)
+    rows, rejected = ms.accepted_rows(read_table(spark, input_dir, "staff_feed_lines"))
     rejected.select("file_name", "reason", "bad_line").write.mode("overwrite").parquet(f"{output_dir}/rejected_files")
-    target = (versions[-1] + 1) if versions else 1
-    staged = f"{output_dir}/staging/version={target}"
-    ms.apply_files(master, rows).write.mode("overwrite").parquet(staged)
-    staged_df = spark.read.parquet(staged)
-    violations = ms.master_constraints(staged_df)
-    broken = violations.where(F.col("n_violations") > 0).collect()
-    if broken:
-        raise ValueError(f"master constraints broken: {[(r['constraint'], r['n_violations']) for r in broken]}")
-    staged_df.write.mode("overwrite").parquet(f"{output_dir}/master/version={target}")
-    return {"master": spark.read.parquet(f"{output_dir}/master/version={target}"), "constraints": violations,
+
+    def check(master: DataFrame) -> None:
+        broken = ms.master_constraints(master).where(F.col("n_violations") > 0).collect()
+        if broken:
+            raise ValueError(f"master constraints broken: {[(r['constraint'], r['n_violations']) for r in broken]}")
+
+    table = KeyedTable(spark, f"{output_dir}/master", "serial_number")
+    given = read_table(spark, input_dir, "staff_master")
+    if table.read() is None:
+        table.merge(given, lambda _, new: new, check)
+    master = table.merge(rows, lambda stored, new: ms.apply_files(given.limit(0) if stored is None else stored, new), check)
+    master = given if master is None else master.select(*ms.MASTER_COLUMNS)
+    return {"master": master, "constraints": ms.master_constraints(master),
             "rejected_files": spark.read.parquet(f"{output_dir}/rejected_files")}
 
 
@@ -154,20 +146,23 @@ def run_ledger_load_report(spark: SparkSession, input_dir: str, output_dir: str,
 
 def run_user_risk(spark: SparkSession, input_dir: str, output_dir: str,
                   run_ts: dt.datetime = DEFAULT_RUN_TS) -> dict[str, DataFrame]:
-    """User risk table upserted on user_id into versioned folders, skipped responses and reports."""
-    from riskloom.streaming import common
+    """Stored user risk table upserted on user_id, skipped responses and reports."""
     responses = read_table(spark, input_dir, "api_responses")
     aj.skipped_responses(responses).write.mode("overwrite").parquet(f"{output_dir}/skipped")
     fresh = urp.user_risk_table(responses, read_table(spark, input_dir, "user_signals"), run_ts)
-    versions = common.slice_values(spark, f"{output_dir}/table", "version")
-    if versions:
-        current = spark.read.parquet(f"{output_dir}/table/version={versions[-1]}")
-        fresh = ur.merge_user_risk(current, fresh)
-    # Stored rows carry a surrogate id: kept for existing users, dense new ids for inserts.
-    fresh = ur.assign_missing_ids(fresh)
-    target = (versions[-1] + 1) if versions else 1
-    fresh.select("id", *ur.USER_RISK_COLUMNS).write.mode("overwrite").parquet(f"{output_dir}/table/version={target}")
-    table = spark.read.parquet(f"{output_dir}/table/version={target}")
+    stored = KeyedTable(spark, f"{output_dir}/table", "user_id")
+    whole = stored.read()
+    last_id = 0 if whole is None else whole.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+
+    def merged(current: DataFrame | None, changes: DataFrame) -> DataFrame:
+        """Stored rows keep their surrogate id; inserted ones get dense new ids."""
+        rows = changes if current is None else ur.merge_user_risk(current, changes)
+        return ur.assign_missing_ids(rows, last_id).select("id", *ur.USER_RISK_COLUMNS)
+
+    table = stored.merge(fresh, merged)
+    if table is None:
+        table = merged(None, fresh)
+    table = table.select("id", *ur.USER_RISK_COLUMNS)
     stats = ur.status_risk_stats(table)
     return {"table": table, "status_breakdown": stats.select("status", "count", "avg_risk"), "status_stats": stats, "totals": ur.user_totals(table),
             "top_risky": ur.top_risky(table)}

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from riskloom.sources.stored_tables import numbered_folders
+
 # Stateful operators keep their state in RocksDB so it spills to local disk and scales with
 # the number of shuffle partitions rather than executor heap.
 STATE_STORE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,15 +66,5 @@ def read_slices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def slice_values(spark: SparkSession, root: str, key: str) -> list[int]:
-    """The ``key=value`` folders present below ``root`` (a file-system listing, no data read)."""
-    if not path_exists(spark, root):
-        return []
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(jpath):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(key + "="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    """The ``key=value`` folders below ``root`` that were written to the end (a file-system listing, no data read)."""
+    return numbered_folders(spark, root, key)

@@ -53,15 +53,15 @@ def test_golden_batch_route_is_high(spark):
     assert r["route"] == "high" and r["n"] == 20 and abs(r["mean_score"] - 58.152) < 1e-9
 
 
-def test_golden_high_risk_history(spark):
-    # Made-up records around the threshold; three are high-risk (scores 41.20, 48.50, 40.90).
-    rows = [(1, 1, "H-1", 3620, "Netflix"), (2, 1, "H-2", 4350, "Meta"), (3, 1, "H-3", 3090, "Amazon"),
-            (4, 1, "L-1", 3500, "Shell"), (5, 1, "L-2", 3000, "Apple"), (6, 1, "L-3", 7, "Google")]
+def test_high_risk_history_starts_just_above_the_limit(spark):
+    # Made-up records whose scores are 39.99, 40.00 and 40.01, with the ordinary bonus of 5 and that of 10, and one of 95.
+    rows = [(n, 1, f"{merchant}-{amount}", amount, merchant) for n, (merchant, amount) in enumerate(
+        [("Quay", 3499), ("Quay", 3500), ("Quay", 3501), ("Amazon", 2999), ("Amazon", 3000), ("Amazon", 3001), ("Quay", 9000)])]
     scored = tx.with_high_risk(tx.with_risk_score(tx.txn_records(card_rows(spark, rows))))
     history = hist.upsert_high_risk(None, scored)
-    assert sorted(r["transaction_id"] for r in history.collect()) == ["H-1", "H-2", "H-3"]
+    assert sorted(r["transaction_id"] for r in history.collect()) == ["Amazon-3001", "Quay-3501", "Quay-9000"]
     s = hist.history_summary(history).collect()[0]
-    assert (s["total_cnt"], s["avg_risk"], s["max_risk"]) == (3, Decimal("43.53"), Decimal("48.50"))
+    assert (s["total_cnt"], s["avg_risk"], s["max_risk"]) == (3, Decimal("58.34"), Decimal("95.00"))
     # Upserting the same records again changes nothing.
     again = hist.upsert_high_risk(history, scored)
     assert sorted(again.collect()) == sorted(history.collect())
