@@ -3,9 +3,11 @@
 Each word is spelt out as character 5-grams. A class model discounts its own 5-gram counts and
 hands the freed mass to one backoff distribution that both classes share, built from
 continuation counts at every shorter order. An ending never seen with a toxic stem therefore
-costs both classes the same, and the stem decides. A word's evidence is the difference of its two
-log-likelihoods over the root of its length; a text is judged by its most telling distinct words
-and its length, through a logistic curve fitted on labelled rows kept out of the counts.
+costs both classes the same, and the stem decides. A text is judged by the difference of its two
+log-likelihoods over all its words, for each letter, beside its most telling distinct words and its
+length, through a logistic curve fitted on labelled rows kept out of the counts. The telling words
+find a few toxic words in a long ordinary text; each counts with its difference over the root of its
+length.
 
 Tasks hold the commonest 5-grams in memory. If there are more, words with any other 5-gram get their
 evidence from a join with the table of all of them, so scores don't depend on what fits in memory.
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -30,6 +32,8 @@ ORDER = 5
 START, END, UNSEEN = "\x02", "\x03", "\x04"
 CLASS_DISCOUNT, SHARED_DISCOUNT = 0.8, 0.75
 TELLING_WORDS = 6
+#: Besides the telling words, the difference over the whole text, and its length.
+FEATURES = TELLING_WORDS + 2
 MEMORY_ENTRIES = 1_000_000
 RATIOS = "key long, ratio float, seen long"
 MEMO_WORDS = 500_000
@@ -63,6 +67,14 @@ def unseen_letters(grams: np.ndarray) -> np.ndarray:
     return out
 
 
+@dataclass
+class WordMemo:
+    """What a task has looked up: each word's log-likelihood difference, and the same over the root of its length."""
+
+    ratio: dict[str, float] = field(default_factory=dict)
+    evidence: dict[str, float] = field(default_factory=dict)
+
+
 @dataclass
 class ToxicityModel:
     """Log ratios of the two class models by 5-gram key, and the weights of the logistic curve.
@@ -75,20 +87,20 @@ class ToxicityModel:
     weights: np.ndarray
     table: str | None = None
 
-    def word_evidence(self, words: list[str]) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood of each word, over the root of its length.
+    def log_ratios(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Toxic minus ordinary log-likelihood of each word, and its letters with the end of the word.
 
         NaN for words that only the table of all 5-grams can judge.
         """
         if not words:
-            return np.zeros(0)
+            return np.zeros(0), np.zeros(0)
         grams, lengths = spelt_grams(words)
         found, ratio = self.lookup(ngram_keys(grams))
         if self.table:
             ratio[~found] = np.nan
         elif not found.all():
             ratio[~found] = self.lookup(ngram_keys(unseen_letters(grams[~found])))[1]
-        return np.add.reduceat(ratio, np.cumsum(lengths) - lengths, dtype=float) / np.sqrt(lengths)
+        return np.add.reduceat(ratio, np.cumsum(lengths) - lengths, dtype=float), lengths
 
     def lookup(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(self.keys):
@@ -97,30 +109,38 @@ class ToxicityModel:
         found = self.keys[at] == keys
         return found, np.where(found, self.ratios[at], 0.0)
 
-    def remember(self, words: set[str], memo: dict[str, float]) -> None:
-        """Put the evidence of ``words`` into ``memo``."""
-        new = [word for word in words if word not in memo]
+    def remember(self, words: set[str], memo: WordMemo) -> None:
+        """Put what is known of ``words`` into ``memo``."""
+        new = [word for word in words if word not in memo.ratio]
         if new:
-            if len(memo) > MEMO_WORDS:
-                memo.clear()
+            if len(memo.ratio) > MEMO_WORDS:
+                memo.ratio.clear()
+                memo.evidence.clear()
                 new = list(words)
-            memo.update(zip(new, self.word_evidence(new).tolist()))
+            ratios, lengths = self.log_ratios(new)
+            memo.ratio.update(zip(new, ratios.tolist()))
+            memo.evidence.update(zip(new, (ratios / np.sqrt(lengths)).tolist()))
 
-    def features(self, texts: list[str | None], memo: dict[str, float], joined: list | None = None) -> np.ndarray:
-        """Per text: its strongest distinct words' evidence, descending, and its log length.
+    def features(self, texts: list[str | None], memo: WordMemo, joined: list | None = None) -> np.ndarray:
+        """Per text: its strongest distinct words' evidence, descending, its log-likelihood difference for
+        each letter, and its log length in words.
 
-        ``joined`` has, for each text, the evidence of the words that memory can't judge.
+        ``joined`` has, for each text, the summed difference of the words that memory can't judge, then
+        the evidence of the strongest of them.
         """
-        out = np.zeros((len(texts), TELLING_WORDS + 1))
+        out = np.zeros((len(texts), FEATURES))
         for row, text in enumerate(texts):
             words = (text or "").lower().split()
             distinct = set(words)
             self.remember(distinct, memo)
-            found = map(memo.__getitem__, distinct)
+            found, ratios = map(memo.evidence.__getitem__, distinct), map(memo.ratio.__getitem__, words)
             if self.table:
-                found = [*(x for x in found if x == x), *((joined[row] if joined else None) or ())]
+                more = (joined[row] if joined else None) or [0.0]
+                found = [*(x for x in found if x == x), *more[1:]]
+                ratios = [*(x for x in ratios if x == x), more[0]]
             top = sorted(found, reverse=True)[:TELLING_WORDS]
             out[row, : len(top)] = top
+            out[row, -2] = sum(ratios) / max(1, sum(map(len, words)) + len(words))
             out[row, -1] = np.log1p(len(words))
         return out
 
@@ -273,21 +293,22 @@ def class_log_ratios(grams: DataFrame) -> DataFrame:
 
 
 def joined_evidence(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(text_key, joined): evidence of the strongest words that ``model`` can't judge from memory."""
+    """(text_key, joined): of the words that ``model`` can't judge from memory, the summed difference and the strongest."""
     spark = texts.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
     def open_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo: dict[str, float] = {}
+        memo = WordMemo()
         for batch in batches:
             for key, text in zip(batch["text_key"], batch["text"].to_pylist()):
-                distinct = set((text or "").lower().split())
-                shared.value.remember(distinct, memo)
-                if words := [word for word in distinct if memo[word] != memo[word]]:
-                    yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(words), pa.binary()),
-                                                      pa.array(words, pa.string())], ["text_key", "word"])
-
-    found = stored(texts.select(text_key(), "text").mapInArrow(open_words, "text_key binary, word string").distinct(),
+                counts = Counter((text or "").lower().split())
+                shared.value.remember(set(counts), memo)
+                if words := [word for word in counts if memo.ratio[word] != memo.ratio[word]]:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([key.as_py()] * len(words), pa.binary()), pa.array(words, pa.string()),
+                         pa.array([counts[word] for word in words], pa.int64())], ["text_key", "word", "n"])
+
+    found = stored(texts.select(text_key(), "text").mapInArrow(open_words, "text_key binary, word string, n long").distinct(),
                    "toxicity-open-words")
     grams = found.select("word").distinct().mapInArrow(keyed_words, "word string, key long, unseen long")
     ratios = spark.read.schema(RATIOS).parquet(model.table).select("key", "ratio")
@@ -295,9 +316,11 @@ def joined_evidence(texts: DataFrame, model: ToxicityModel) -> DataFrame:
     known = (grams.select("key", "unseen").distinct().join(ratios, "key", "left")
              .join(ratios.toDF("unseen", "otherwise"), "unseen", "left")
              .select("key", F.coalesce("ratio", "otherwise", F.lit(0.0)).alias("ratio")))
-    words = grams.join(known, "key").groupBy("word").agg((F.sum("ratio") / F.sqrt(F.count("*"))).alias("evidence"))
+    words = grams.join(known, "key").groupBy("word").agg(
+        F.sum("ratio").alias("ratio"), (F.sum("ratio") / F.sqrt(F.count("*"))).alias("evidence"))
     strongest = F.slice(F.sort_array(F.collect_list("evidence"), asc=False), 1, TELLING_WORDS)
-    return found.join(words, "word").groupBy("text_key").agg(strongest.alias("joined"))
+    summed = F.array(F.sum(F.col("n") * F.col("ratio")))
+    return found.join(words, "word").groupBy("text_key").agg(F.concat(summed, strongest).alias("joined"))
 
 
 def text_key() -> Column:
@@ -340,14 +363,13 @@ def fit_toxicity(examples: DataFrame, max_entries: int = MEMORY_ENTRIES,
     entries = held.select("key", "ratio").toArrow()
     keys = entries["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    model = ToxicityModel(keys[order], entries["ratio"].to_numpy()[order], np.zeros(TELLING_WORDS + 2),
+    model = ToxicityModel(keys[order], entries["ratio"].to_numpy()[order], np.zeros(FEATURES + 1),
                           None if whole else folder)
 
     shared = examples.sparkSession.sparkContext.broadcast(model)
-    width = TELLING_WORDS + 1
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo: dict[str, float] = {}
+        memo = WordMemo()
         for batch in batches:
             found = shared.value.features(batch["text"].to_pylist(), memo, batch["joined"].to_pylist())
             yield pa.RecordBatch.from_arrays([batch["toxic"], pa.array(list(found), pa.list_(pa.float64()))],
@@ -357,7 +379,7 @@ def fit_toxicity(examples: DataFrame, max_entries: int = MEMORY_ENTRIES,
     if not whole:  # read twice, and a limit may choose other rows each time
         chosen = stored(chosen, "toxicity-calibration")
     rows = with_joined_evidence(chosen, model).mapInArrow(measure, "toxic int, features array<double>").toPandas()
-    features = np.array(rows["features"].tolist(), dtype=float).reshape(-1, width)
+    features = np.array(rows["features"].tolist(), dtype=float).reshape(-1, FEATURES)
     model.weights = logistic_weights(features, rows["toxic"].to_numpy(float))
     return model
 
@@ -374,7 +396,7 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel, text: str | Column
 
     @F.pandas_udf("double")
     def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        memo: dict[str, float] = {}
+        memo = WordMemo()
         for texts, more in batches:
             lists = [None if x is None else list(x) for x in more] if shared.value.table else None
             yield pd.Series(shared.value.probability(shared.value.features(texts.tolist(), memo, lists)))

@@ -148,7 +148,7 @@ def test_toxicity_learns_stems(spark):
     odd = frame(spark, [None, ""]).select(toxicity.toxicity_score(spark, model, "text").alias("score")).collect()
     assert all(0 <= row["score"] <= 1 for row in odd)
     empty = toxicity.fit_toxicity(data.limit(0))
-    assert 0 <= empty.probability(empty.features(["any"], {}))[0] <= 1
+    assert 0 <= empty.probability(empty.features(["any"], toxicity.WordMemo()))[0] <= 1
 
 
 def test_toxicity_is_the_same_however_few_ngrams_fit_in_memory(spark):
