@@ -1,7 +1,8 @@
 """Main text of web pages by scoring their element tree.
 
 Paragraphs pass points for their length and commas to the elements around them, less the share
-of their text that is links. The best element and all that stands beside it, except lists of links, are the article.
+of their text that is links. The article is the best element and all that stands beside it or beside what holds it, except
+lists of links.
 Menus, headers, footers, sidebars, notices, adverts, forms and reader comments are left out. Names
 such as ``has-sidebar`` also stand on what holds the article, so an element isn't left out for its
 name or role if it is or holds an article, or holds most of the page's text.
@@ -31,12 +32,13 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote center details div
 SIBLINGS = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
             "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
 FURNITURE = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
-                      "comentarios cookie cookies consent disqus footer login masthead menu modal nav navbar navigation "
+                      "comentarios cookie cookies consent copyright disqus footer login masthead menu modal nav navbar navigation "
                       "newsletter notice notices pagination popup promo promoted related replies respond share sharing "
                       "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 READERS = frozenset("comment comments comentarios disqus replies respond".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
 NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
+LONG_NAMES = re.compile("|".join(sorted((f"^{word}|{word}$" for word in FURNITURE if len(word) > 5))))
 CUT_TAG = re.compile(r"<[!/?a-zA-Z][^<>]*\Z")
 
 
@@ -56,13 +58,14 @@ def is_furniture(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
 
 
 def furniture_names(tag: str, attributes: list[tuple[str, str | None]]) -> frozenset[str]:
-    """Words in an element's class, id and role, or its tag, that suggest furniture."""
+    """Words in an element's class, id and role, or its tag, that suggest furniture. Names such as ``newsletterbox`` count."""
     found = {tag} if tag == "form" else set()
     for name, value in attributes:
         if not value or tag in ("html", "body"):
             continue
         if name in ("class", "id"):
-            found.update(FURNITURE.intersection(part.lower() for part in NAME_PARTS.findall(value)))
+            parts = [part.lower() for part in NAME_PARTS.findall(value)]
+            found.update(FURNITURE.intersection(parts), *(LONG_NAMES.findall(part) for part in parts))
         elif name == "role" and value.lower() in FURNITURE_ROLES:
             found.add(value.lower())
     return frozenset(found)
@@ -248,19 +251,27 @@ def main_text(html: str | None) -> str:
         if around.tag in CONTAINERS:
             best = around
         around = around.parent
-    if best.parent is None or best.tag == "body":
+    path, marked = {best}, best.tag in CONTAINERS
+    while best.tag != "body" and best.parent is not None:
+        for element in best.parent.children:
+            if isinstance(element, Element) and element not in path and element.tag not in INLINE:
+                # Beside an element marked as the article, a furniture name is enough, however much text it holds.
+                named = marked and element.named and element not in around_articles(builder.root)
+                element.left_out = element.left_out or bool(named) or is_link_list(element)
+        best = best.parent
+        path.add(best)
+        if marked:
+            break
+    if len(path) == 1:
         return " ".join(text for _, text, _ in blocks(best))
-    for element in best.parent.children:
-        if isinstance(element, Element) and element is not best and element.tag not in INLINE:
-            element.left_out = element.left_out or mostly_links(element)
     # Bare text beside the best element, with the links in it, is judged block by block.
-    return " ".join(text for owner, text, linked in blocks(best.parent) if owner is not best.parent or 2 * linked < len(text))
+    beside = path - {min(path, key=lambda e: e.chars)}
+    return " ".join(text for owner, text, linked in blocks(best) if owner not in beside or 2 * linked < len(text))
 
 
-def mostly_links(element: Element) -> bool:
-    """Whether a sibling of the best element is a list of links instead of a part of the article."""
-    most = 0.5 if element.tag in HEADINGS or element.tag == "p" else 0.3
-    return element.link_chars >= most * max(1, element.chars)
+def is_link_list(element: Element) -> bool:
+    """Whether an element beside the article is a list of links instead of a part of it. A linked headline or paragraph isn't."""
+    return element.tag not in HEADINGS and element.tag != "p" and element.link_chars >= 0.3 * max(1, element.chars)
 
 
 def article_text(html: str | Column) -> Column:

@@ -33,7 +33,8 @@ ALLOWED_WORDS = ("news blog wiki forum school university college library museum
 #: Words that only make names of seed words longer; known to the cutting model.
 JOINING_WORDS = "free cheap best online win play farm buy top live hot club world my the big super mega x".split()
 SEED_COUNT = 50
-LONGEST_WORD = 24
+#: A part of a host name has at most 63 characters, so no longer word can stand in one.
+LONGEST_WORD = 63
 TOKENS = re.compile(r"[a-z]+|[0-9]+")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 

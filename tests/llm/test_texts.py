@@ -257,3 +257,22 @@ def test_warc_derivatives_point_to_their_response(spark):
     assert found[1]["block"] == "T\nOne & two" and "http-server: made-up" in found[0]["block"]
     assert found[1]["block_digest"] == warc_derivatives.digest(found[1]["block"].encode())
     assert found[0]["payload_digest"] == warc_derivatives.digest(body.encode())
+
+
+def test_every_section_of_an_article_is_kept():
+    long = "A made-up paragraph, long enough to score, that tells of a town, its river, and its mill. "
+
+    def page(body):
+        return html_text.main_text(f"<html><body><div id=page>{body}</div></body></html>")
+
+    inner = "<div class=s><div class=inner><p>{}</p></div></div>"
+    said = ["First. " + long * 3, "Second. " + long, "Short end."]
+    assert page("".join(map(inner.format, said))) == " ".join(" ".join(said).split())
+    story = f"<div class=a><div class=b><p>{long}</p><p>{long}</p></div></div>"
+    twice = (long * 2).strip()
+    assert page(f"<h1>Headline</h1>{story}") == f"Headline {twice}"
+    assert page(f"<p><a href=x>A paragraph that is one link</a></p>{story}") == f"A paragraph that is one link {twice}"
+    around = "<div class=newsletterbox>Sign up</div><div id=copyright>All ours</div><ul><li><a href=x>One</a><li><a href=y>Two</a></ul>"
+    assert page(story + around) == twice
+    advert = f"<div class=ad>{long}</div>"
+    assert page(f"{advert}<h1>Headline</h1><article><p>Short.</p></article>") == "Headline Short."
