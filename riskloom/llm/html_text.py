@@ -215,8 +215,10 @@ def leave_out_named(root: Element, named: list[Element]) -> None:
             above = above.parent
         element.left_out = 2 * held.get(element, 0) <= held.get(root, 0) or 20 * beside >= held[element]
     held, _ = plain_chars(root)
+    # Beside a marked article with text, furniture may hold most of the page.
+    marked = any(element.tag in CONTAINERS and held.get(element) for element in around)
     for element in others:
-        element.left_out = 2 * held.get(element, 0) <= held.get(root, 0)
+        element.left_out = marked or 2 * held.get(element, 0) <= held.get(root, 0)
 
 
 def main_text(html: str | None) -> str:
@@ -255,9 +257,7 @@ def main_text(html: str | None) -> str:
     while best.tag != "body" and best.parent is not None:
         for element in best.parent.children:
             if isinstance(element, Element) and element not in path and element.tag not in INLINE:
-                # Beside an element marked as the article, a furniture name is enough, however much text it holds.
-                named = marked and element.named and element not in around_articles(builder.root)
-                element.left_out = element.left_out or bool(named) or is_link_list(element)
+                element.left_out = element.left_out or is_link_list(element)
         best = best.parent
         path.add(best)
         if marked:
