@@ -56,9 +56,13 @@ class KeyedTable:
     def _read(self, folders: list[str]) -> DataFrame | None:
         return self.spark.read.parquet(*[f"{self.path}/{folder}" for folder in folders]) if folders else None
 
-    def read(self) -> DataFrame | None:
-        """The table as of its last complete change; None before the first one."""
-        return self._read(list(self._folders().values()))
+    def read(self, keys: DataFrame | None = None) -> DataFrame | None:
+        """The table as of its last complete change, or only the buckets that may hold ``keys``; None if there are none."""
+        folders = self._folders()
+        if keys is not None:
+            wanted = {row["bucket"] for row in keys.select(self._bucket()).distinct().collect()}
+            folders = {bucket: folder for bucket, folder in folders.items() if bucket in wanted}
+        return self._read(list(folders.values()))
 
     def _write(self, rows: DataFrame, kind: str) -> tuple[str, list[int]]:
         root = f"{kind}/change={next_number(self.spark, f'{self.path}/{kind}', 'change')}"

@@ -1,45 +1,40 @@
 """Apply staff CSV files to the master table as they land, each file once.
 
 Files land as line records; a landed chunk holds whole files. Each micro-batch validates its
-files exactly as the batch job does, applies the accepted ones in (landed_at, file_name) order
-to the latest master version, and writes the result as master version ``epoch`` (overwriting
-that version on a replay). The current master is the highest version; the initial master is
-the stored table passed in.
+files exactly as the batch job does and merges the accepted ones, in (landed_at, file_name) order,
+into the stored master. Only the buckets of keys that the files name are rewritten. A repeated
+micro-batch merges the same rows again, which changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.operators import master_sync as ms
 from riskloom.sources.schemas import FILE_LINES
+from riskloom.sources.stored_tables import KeyedTable
 from riskloom.streaming import common
 
+KEY = "serial_number"
 
-def _latest_version(spark: SparkSession, versions: str, before: int) -> DataFrame | None:
-    older = [v for v in common.slice_values(spark, versions, "version") if v < before]
-    if not older:
-        return None
-    return spark.read.parquet(f"{versions}/version={older[-1]}")
 
-
-def master_sync(spark: SparkSession, landing: str, initial_master: DataFrame, versions: str,
+def master_sync(spark: SparkSession, landing: str, initial_master: DataFrame, stored: str,
                 quarantine: str, checkpoint: str, available_now: bool = True) -> None:
+    """Keep the master stored at ``stored`` up to date; it starts as ``initial_master``."""
     def process(batch: DataFrame, epoch: int) -> None:
-        current = _latest_version(spark, versions, epoch)
-        if current is None:
-            current = initial_master
+        master = KeyedTable(spark, stored, KEY)
+        if master.read() is None:
+            master.merge(initial_master.select(*ms.MASTER_COLUMNS), lambda _, rows: rows)
         rows, rejected = ms.accepted_rows(batch)
         common.write_slice(rejected, quarantine, "epoch", epoch)
-        common.write_slice(ms.apply_files(current.select(*ms.MASTER_COLUMNS), rows), versions, "version", epoch)
+        master.merge(rows, lambda old, new: ms.apply_files(initial_master.limit(0) if old is None else old, new))
 
     s = common.landing_stream(spark, landing, FILE_LINES)
     common.run(s.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
-def current_master(spark: SparkSession, versions: str) -> DataFrame:
-    latest = _latest_version(spark, versions, 1 << 62)
-    if latest is None:
-        raise ValueError(f"no master version under {versions}")
-    return latest.select(*ms.MASTER_COLUMNS)
+def current_master(spark: SparkSession, stored: str) -> DataFrame:
+    master = KeyedTable(spark, stored, KEY).read()
+    if master is None:
+        raise ValueError(f"no master under {stored}")
+    return master.select(*ms.MASTER_COLUMNS)

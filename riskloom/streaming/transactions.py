@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import timefmt
 from riskloom.operators import transactions as tx
 from riskloom.sources.schemas import CARD_TXNS
+from riskloom.sources.stored_tables import KeyedTable
 from riskloom.streaming import common
 
 # Batches are grouped into ranges of this many consecutive batch ids. Late records of a batch
@@ -33,9 +34,8 @@ def merchant_hourly_counts(spark: SparkSession, landing: str, output: str, check
                            available_now: bool = True) -> None:
     """Records and amount per merchant and event hour, correct however late records land.
 
-    Records are de-duplicated on seq, then counted per (merchant, hour) in the state store.
-    The aggregate is small (merchants x hours); each trigger replaces the output with the
-    complete result, so a replayed trigger rewrites the same rows.
+    Records are de-duplicated on seq, then counted per (merchant, hour) in the state store. Each
+    trigger replaces only the counts that it changed; a replayed one writes the same counts again.
     """
     common.configure_streaming(spark)
     s = common.landing_stream(spark, landing, CARD_TXNS).dropDuplicates(["seq"])
@@ -45,10 +45,24 @@ def merchant_hourly_counts(spark: SparkSession, landing: str, output: str, check
               .groupBy("merchant", "window_start")
               .agg(F.count(F.lit(1)).alias("records"), F.sum(F.col("amount").cast("long")).alias("amount_sum")))
 
+    def replaced(stored: DataFrame | None, changed: DataFrame) -> DataFrame:
+        if stored is None:
+            return changed
+        same = stored["window_start"].eqNullSafe(changed["window_start"]) & stored["merchant"].eqNullSafe(changed["merchant"])
+        return stored.join(changed, same, "left_anti").select(*changed.columns).unionByName(changed)
+
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        KeyedTable(spark, output, "window_start").merge(batch, replaced)
+
+    common.run(counts.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+
 
-    common.run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
+def hourly_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The counts so far: merchant, window_start, records and amount_sum."""
+    counts = KeyedTable(spark, output, "window_start").read()
+    if counts is None:
+        raise ValueError(f"no counts under {output}")
+    return counts
 
 
 def tiered_scoring(spark: SparkSession, landing: str, output: str, checkpoint: str, store: str,
@@ -62,16 +76,13 @@ def tiered_scoring(spark: SparkSession, landing: str, output: str, checkpoint: s
     """
     def process(batch: DataFrame, epoch: int) -> None:
         new = tx.txn_records(batch).withColumn("batch_range", F.floor(F.col("batch_id") / BATCH_RANGE))
-        ranges = new.select("batch_range").distinct()
+        # As literals they prune the store's folders. There are few: a trigger's batches are close together.
+        ranges = F.col("batch_range").isin([row[0] for row in new.select("batch_range").distinct().collect()])
+        fresh = new
         if common.path_exists(spark, store):
-            stored = spark.read.schema(new.schema).parquet(store)
-            touched = stored.join(F.broadcast(ranges), "batch_range", "left_semi")
-            fresh = new.join(touched.select("seq"), "seq", "left_anti")
-        else:
-            fresh = new
+            fresh = new.join(spark.read.schema(new.schema).parquet(store).where(ranges).select("seq"), "seq", "left_anti")
         fresh.select(*new.columns).write.mode("append").partitionBy("batch_range").parquet(store)
-        records = spark.read.schema(new.schema).parquet(store).join(F.broadcast(ranges), "batch_range", "left_semi")
-        scored = tx.tiered_records(records.drop("batch_range"), velocity_limit)
+        scored = tx.tiered_records(spark.read.schema(new.schema).parquet(store).where(ranges).drop("batch_range"), velocity_limit)
         out = scored.select(*tx.TIERED_COLUMNS, F.floor(F.col("batch_id") / BATCH_RANGE).alias("batch_range"))
         common.overwrite_partitions(out, output, ["batch_range"])
 

@@ -1,12 +1,11 @@
 """Keep the user risk table current as API responses and behaviour signals land.
 
-Responses and signals arrive as two landing folders read as one unioned stream. Each
-micro-batch stores, under its epoch, the facts it brings: user fields of '/users' objects, the
-(post, owner) pairs of '/posts' objects, the signals, and the quarantined bodies. It then
-recomputes the risk rows of the users those facts touch from all stored facts, and merges
-them into a new version of the table: existing users keep username, email, company and
-created_at; risk columns are refreshed and ``updated_at`` moves only when they change. All
-writes are per-epoch slices, so a replayed micro-batch rewrites the same slices.
+Responses and signals arrive as two landing folders read as one unioned stream. Stored tables keep
+what the risk depends on: each user's first profile, the distinct posts of each owner, and each
+user's latest signal. A micro-batch merges its facts into them, recomputes the risk of the users it
+names, and merges that into the risk table: existing users keep username, email, company and
+created_at; risk columns are refreshed and ``updated_at`` moves only when they change. All merges
+rewrite only the buckets of these users, and give the same tables if a micro-batch is repeated.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.operators import user_risk as ur
 from riskloom.sources import api_json as aj
 from riskloom.sources.schemas import API_RESPONSES, USER_SIGNALS
+from riskloom.sources.stored_tables import KeyedTable
 from riskloom.streaming import common
 
 
@@ -29,48 +29,54 @@ def _users_stream(spark: SparkSession, responses_landing: str, signals_landing:
     return r.unionByName(s, allowMissingColumns=True)
 
 
+def _first_profiles(stored: DataFrame | None, users: DataFrame) -> DataFrame:
+    return aj.earliest_users(users if stored is None else stored.select(*users.columns).unionByName(users))
+
+
+def _distinct_posts(stored: DataFrame | None, posts: DataFrame) -> DataFrame:
+    return (posts if stored is None else stored.select(*posts.columns).unionByName(posts)).distinct()
+
+
+def _latest_signals(stored: DataFrame | None, signals: DataFrame) -> DataFrame:
+    known = signals if stored is None else stored.select(*signals.columns).unionByName(signals)
+    return known.groupBy("user_id").agg(F.max_by("behavioral_risk", "observed_at").alias("behavioral_risk"),
+                                        F.max("observed_at").alias("observed_at"))
+
+
 def user_risk_upsert(spark: SparkSession, responses_landing: str, signals_landing: str, output: str,
                      checkpoint: str, available_now: bool = True) -> None:
-    facts = {name: f"{output}/{name}" for name in ("users", "posts", "signals", "quarantine")}
-    table = f"{output}/table"
-
     def process(batch: DataFrame, epoch: int) -> None:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         responses = batch.where(F.col("kind") == "response").select(*API_RESPONSES.fieldNames())
-        signals = batch.where(F.col("kind") == "signal").select(
-            F.col("signal_user_id").alias("user_id"), "behavioral_risk", "observed_at")
-        users = aj.user_fields(aj.api_objects(responses, "/users")).select(
-            "id", "order_key", "name", "username", "email", "company")
-        posts = aj.api_objects(responses, "/posts").select(
-            F.try_variant_get("obj", "$.userId", "bigint").alias("owner_id"),
-            F.try_variant_get("obj", "$.id", "bigint").alias("post_id")).distinct()
-        common.write_slice(users, facts["users"], "epoch", epoch)
-        common.write_slice(posts, facts["posts"], "epoch", epoch)
-        common.write_slice(signals, facts["signals"], "epoch", epoch)
-        common.write_slice(aj.quarantined(responses), facts["quarantine"], "epoch", epoch)
-
-        def upto(name: str) -> DataFrame:
-            return common.read_slices(spark, facts[name]).where(F.col("epoch") <= epoch).drop("epoch")
-
-        this = {n: spark.read.parquet(f"{facts[n]}/epoch={epoch}") for n in ("users", "posts", "signals")}
-        touched = (this["users"].select("id")
-                   .unionByName(this["posts"].select(F.col("owner_id").alias("id")))
-                   .unionByName(this["signals"].select(F.col("user_id").alias("id")))
-                   .where(F.col("id").isNotNull()).distinct())
-        all_users = upto("users").join(touched, "id", "left_semi")
-        all_posts = upto("posts").join(touched.withColumnRenamed("id", "owner_id"), "owner_id", "left_semi")
-        all_signals = upto("signals").join(touched.withColumnRenamed("id", "user_id"), "user_id", "left_semi")
-        counts = all_posts.groupBy("owner_id").agg(F.count_distinct("post_id").alias("posts"))
-        active = ur.with_activity(aj.earliest_users(all_users), counts)
-        fresh = ur.risk_rows(active, ur.latest_behaviour(all_signals), now)
-
-        previous = [v for v in common.slice_values(spark, table, "version") if v < epoch]
-        if previous:
-            current = spark.read.parquet(f"{table}/version={previous[-1]}")
-            merged = merge_changes(current, fresh)
-        else:
-            merged = fresh
-        common.write_slice(merged.select(*ur.USER_RISK_COLUMNS), table, "version", epoch)
+        common.write_slice(aj.quarantined(responses), f"{output}/quarantine", "epoch", epoch)
+        facts = {
+            "users": (aj.user_fields(aj.api_objects(responses, "/users")).select(
+                "id", "order_key", "name", "username", "email", "company"), "id", _first_profiles),
+            "posts": (aj.api_objects(responses, "/posts").select(
+                F.try_variant_get("obj", "$.userId", "bigint").alias("owner_id"),
+                F.try_variant_get("obj", "$.id", "bigint").alias("post_id")).where("owner_id is not null"), "owner_id", _distinct_posts),
+            "signals": (batch.where("kind = 'signal' and behavioral_risk is not null").select(
+                F.col("signal_user_id").alias("user_id"), "behavioral_risk", "observed_at"), "user_id", _latest_signals)}
+        touched, arrived = None, {}
+        for name, (rows, key, merged) in facts.items():
+            common.write_slice(rows, f"{output}/facts/{name}", "epoch", epoch)
+            rows = spark.read.schema(rows.schema).parquet(f"{output}/facts/{name}/epoch={epoch}")
+            ids = rows.select(F.col(key).alias("id"))
+            touched = ids if touched is None else touched.unionByName(ids)
+            KeyedTable(spark, f"{output}/{name}", key).merge(rows, merged)
+            arrived[name] = rows
+        touched = touched.distinct()
+
+        def of_touched(name: str, key: str) -> DataFrame:
+            keys = touched.withColumnRenamed("id", key)
+            stored = KeyedTable(spark, f"{output}/{name}", key).read(keys)
+            return (arrived[name] if stored is None else stored).join(keys, key, "left_semi")
+
+        counts = of_touched("posts", "owner_id").groupBy("owner_id").agg(F.count_distinct("post_id").alias("posts"))
+        active = ur.with_activity(of_touched("users", "id"), counts)
+        fresh = ur.risk_rows(active, of_touched("signals", "user_id").select("user_id", "behavioral_risk"), now)
+        KeyedTable(spark, f"{output}/table", "user_id").merge(
+            fresh.select(*ur.USER_RISK_COLUMNS), lambda old, new: new if old is None else merge_changes(old, new))
 
     s = _users_stream(spark, responses_landing, signals_landing)
     common.run(s.writeStream.foreachBatch(process), checkpoint, available_now)
@@ -95,7 +101,7 @@ def merge_changes(current: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def current_table(spark: SparkSession, output: str) -> DataFrame:
-    versions = common.slice_values(spark, f"{output}/table", "version")
-    if not versions:
+    table = KeyedTable(spark, f"{output}/table", "user_id").read()
+    if table is None:
         raise ValueError(f"no user risk table under {output}")
-    return spark.read.parquet(f"{output}/table/version={versions[-1]}").select(*ur.USER_RISK_COLUMNS)
+    return table.select(*ur.USER_RISK_COLUMNS)
