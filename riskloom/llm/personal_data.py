@@ -1,7 +1,8 @@
 """Personal data: generous patterns propose spans, boosted trees choose among them.
 
-Addresses, network addresses, card and telephone numbers that pass their checks always count. Any
-other run of characters with a digit in it is a candidate. Boosted trees judge candidates by
+Addresses, network addresses, card and telephone numbers that pass their checks always count.
+Candidates, which may overlap, are runs of characters with a digit in them, groups of digits as in
+national telephone numbers, and bank accounts written in groups. Boosted trees judge candidates by
 format and context; they learn from candidates inside checked spans or after words such as
 ``password``, and a threshold is set for the wanted precision on rows kept aside. The trees
 become a column expression, so texts are read once and never leave the JVM or their partition.
@@ -26,12 +27,23 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-CANDIDATE = r"""(?:\G|(?<![^\s"'=<>(),;:]))[^\s"'=<>(),;:]*[0-9][^\s"'=<>(),;:]*"""
+CANDIDATES = {
+    "run": r"""(?:\G|(?<![^\s"'=<>(),;:]))[^\s"'=<>(),;:]*[0-9][^\s"'=<>(),;:]*""",
+    "digit groups": r"(?<![0-9A-Za-z])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[\x20./-]{1,2}[0-9]{2,5}){1,4}(?![0-9A-Za-z])",
+    "account": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20[0-9A-Z]{4}){2,7}(?:\x20[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
+}
 OTHER = "other"
 KINDS = (*PATTERNS, OTHER)
 #: What makes a candidate an example of something private, beside a checked span.
 SECRET_CUE = r"""(?i)(?:password|passwd|pwd|token|secret|api[_-]?key|access[_-]?key)[\s"']*[=:][\s"']*$"""
 KEY_FORM = r"^(?:(?:AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}|[A-Z]{2}[0-9]{2}[0-9A-Z]{11,30})$"
+#: A telephone number with its area code in brackets or after a zero.
+NATIONAL_PHONE = r"^(?=(?:[^0-9]*[0-9]){7,15}$)(?:\([0-9]{2,5}\)|0[0-9]{1,4}[\x20/-])[\x20./-]?[0-9]{2,5}(?:[\x20./-][0-9]{2,5})*$"
+#: Whether a candidate ``c`` is an international bank account number: its letters count from 10, and the
+#: number that results from moving the first four characters to the end leaves 1 when divided by 97.
+ACCOUNT = """if(c.value rlike '^[A-Z]{2}[0-9]{2}[0-9A-Z ]{11,38}$', aggregate(regexp_extract_all(
+    concat(substring(replace(c.value, ' '), 5), substring(c.value, 1, 4)), '[0-9A-Z]', 0), 0,
+    (rest, x) -> if(x > '9', rest * 100 + ascii(x) - 55, rest * 10 + ascii(x) - 48) % 97) = 1, false)"""
 CONTEXT_CHARS = 24
 SPAN = "array<struct<kind:string,start:int,end:int,value:string>>"
 #: What the trees see of a candidate ``c``: its format, then its context.
@@ -42,6 +54,8 @@ FEATURES = {
     "small_letters": "length(regexp_replace(c.value, '[^a-z]', ''))",
     "marks": "length(regexp_replace(c.value, '[A-Za-z0-9]', ''))",
     "changes": "regexp_count(c.value, '(?<=[0-9])(?=[A-Za-z])|(?<=[A-Za-z])(?=[0-9])')",
+    "spaces": "length(regexp_replace(c.value, '[^ ]', ''))",
+    "account": f"if({ACCOUNT}, 1, 0)",
     "after_cue": r"""if(c.before rlike '(?i)(pass|pwd|token|secret|key|mail|phone|tel|fax|card|iban|account)\\W*$', 1, 0)""",
     "after_version": r"""if(c.before rlike '(?i)(version|v|by|nc|sa|nd|license|page|chapter|section|no)\\W*$', 1, 0)""",
     "after_number": r"""if(c.before rlike '[0-9+][ ().-]*$', 1, 0)""",
@@ -88,13 +102,16 @@ def passes(span: Column) -> Column:
 
 
 def with_spans(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``checked`` and ``candidates``, the spans found in a text; NULL texts have none."""
+    """``docs`` with ``checked`` and ``candidates``, the spans found in a text; NULL texts have none.
+
+    Columns of ``docs`` with these names are replaced.
+    """
     digits, none = F.col(text).rlike("[0-9]"), F.array().cast(SPAN)
     found = {kind: F.when(F.col(text).contains("@") if kind == "email" else digits, matches(F.col(text), kind, pattern))
              .otherwise(none) for kind, pattern in PATTERNS.items()}
     checked = F.concat(*[F.filter(spans, passes) for spans in found.values()])
-    marked = docs.withColumns({"checked": checked,
-                               "candidates": F.when(digits, matches(F.col(text), OTHER, CANDIDATE)).otherwise(none)})
+    proposed = F.concat(*[matches(F.col(text), OTHER, pattern) for pattern in CANDIDATES.values()])
+    marked = docs.withColumns({"checked": checked, "candidates": F.when(digits, proposed).otherwise(none)})
 
     def look(span: Column) -> Column:
         start = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
@@ -144,7 +161,8 @@ def fit_spans(docs: DataFrame, max_docs: int = 20_000, precision: float = 0.98,
     total = docs.count()
     share = min(1_000_000, max_docs * 1_000_000 // max(1, total))
     sample = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < share)
-    private = F.col("c.known") | F.col("c.before").rlike(SECRET_CUE) | F.col("c.value").rlike(KEY_FORM)
+    private = (F.col("c.known") | F.col("c.before").rlike(SECRET_CUE) | F.col("c.value").rlike(KEY_FORM)
+               | F.col("c.value").rlike(NATIONAL_PHONE) | F.expr(ACCOUNT))
     examples = stored(with_spans(sample).select(F.explode("candidates").alias("c"))
                       .select("c", private.cast("double").alias("label"),
                               (F.pmod(F.xxhash64("c.value", "c.before"), F.lit(4)) == 0).alias("kept_aside")), "span-examples")
@@ -169,12 +187,23 @@ def fit_spans(docs: DataFrame, max_docs: int = 20_000, precision: float = 0.98,
 def private_spans(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``docs`` with ``spans``: checked ones, and accepted candidates that touch none of these.
 
-    Spans are ordered by kind as in KINDS, then by start. NULL and empty texts have none.
+    Of accepted candidates inside each other only the longest counts. Spans are ordered by kind as
+    in KINDS, then by start. NULL and empty texts have none. A column ``spans`` is replaced.
     """
-    chosen = F.filter(F.expr(f"filter(candidates, c -> not c.known and {model.accepts()})"), lambda c: c["end"] > c["start"])
-    plain = F.transform(chosen, lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"),
-                                                   c["end"].alias("end"), c["value"].alias("value")))
-    return with_spans(docs).withColumn("spans", F.concat("checked", plain)).drop("checked", "candidates")
+    accepted = F.expr(f"filter(candidates, c -> not c.known and c.end > c.start and {model.accepts()})")
+    in_order = F.sort_array(F.transform(accepted, lambda c: F.struct(
+        c["start"].alias("start"), (-c["end"]).alias("back"), c["value"].alias("value"))))
+
+    def add(done: Column, c: Column) -> Column:
+        span = F.struct(F.lit(OTHER).alias("kind"), c["start"].alias("start"), (-c["back"]).alias("end"), c["value"].alias("value"))
+        return F.when(-c["back"] > done["at"], F.struct((-c["back"]).alias("at"), F.concat(
+            done["spans"], F.array(span)).alias("spans"))).otherwise(done)
+
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    longest = F.aggregate(in_order, nothing, add, lambda done: done["spans"])
+    found = with_spans(docs.select("text", F.struct("*").alias("row")))
+    return found.select(*[F.col("row")[name].alias(name) for name in docs.columns if name != "spans"],
+                        F.concat("checked", longest).alias("spans"))
 
 
 def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -194,8 +223,9 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     text = F.aggregate(in_order, start, add, lambda done: F.concat(
         F.array_join(done["parts"], ""), F.substring("text", done["at"] + 1, F.length("text"))))
-    return (private_spans(docs, model)
-            .withColumn("text", F.when(F.size("spans") > 0, text).otherwise(F.col("text"))).drop("spans"))
+    found = private_spans(docs.select("text", F.struct("*").alias("row")), model)
+    return found.select(*[F.when(F.size("spans") > 0, text).otherwise(F.col("text")).alias(name) if name == "text"
+                          else F.col("row")[name].alias(name) for name in docs.columns])
 
 
 def of_kind(kind: str):

@@ -2,6 +2,7 @@
 
 Both name the response they come from in WARC-Refers-To and repeat its target and date. The
 metadata record keeps the response's HTTP headers and the digests of its block and payload.
+Chunked and compressed payloads are decoded before their text is taken.
 """
 
 from __future__ import annotations
@@ -10,11 +11,12 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 RECORD_SCHEMA = ("warc_type string, record_id string, refers_to string, target_uri string, date string, "
                  "content_type string, block_digest string, payload_digest string, content_length long, "
@@ -25,6 +27,8 @@ HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?
 LINE_ENDS = re.compile(r"</?(?:p|div|br|li|tr|h[1-6]|title|article|section|header|footer|nav|ul|ol|table|blockquote|"
                        r"pre|hr|dd|dt|figcaption|form|aside|main|option)\b[^>]*(?:>|\Z)", re.I)
 TAG = re.compile(r"<[!/?a-zA-Z][^>]*(?:>|\Z)")
+CHUNK_SIZE = re.compile(rb"[ \t]*([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r?\n")
+LINE_END = re.compile(rb"\r?\n|\Z")
 CHARSET = re.compile(r"charset=\"?([\w.:-]+)", re.I)
 
 
@@ -49,6 +53,55 @@ def split_head(data: bytes) -> tuple[bytes, bytes]:
     return (data[:found.start()], data[found.end():]) if found else (data, b"")
 
 
+def joined_chunks(data: bytes) -> bytes:
+    """The body of a chunked message, as far as it goes. Crawlers often store it joined already; that stays as it is."""
+    parts, at = [], 0
+    while at < len(data):
+        size = CHUNK_SIZE.match(data, at)
+        if not size:
+            return data
+        length = int(size[1], 16)
+        if not length:
+            break
+        end = min(size.end() + length, len(data))
+        line_end = LINE_END.match(data, end)
+        if not line_end:
+            return data
+        parts.append(data[size.end():end])
+        at = line_end.end()
+    return b"".join(parts)
+
+
+def inflated(data: bytes, *forms: int) -> bytes:
+    """Data compressed in one of zlib's ``forms``, as far as it goes; anything else stays as it is."""
+    for form in forms:
+        parts, rest = [], data
+        try:
+            while rest:
+                stream = zlib.decompressobj(form)
+                parts.append(stream.decompress(rest))
+                rest = stream.unused_data
+        except zlib.error:
+            pass  # what follows the last whole part is not compressed
+        if parts:
+            return b"".join(parts)
+    return data
+
+
+def decoded_payload(payload: bytes, http: dict[str, str]) -> bytes | None:
+    """The payload without its transfer and content encodings; None if one of them is unknown."""
+    codings = [name.strip().lower() for field in ("content-encoding", "transfer-encoding")
+               for name in http.get(field, "").split(",")]
+    for coding in reversed(codings):
+        if coding == "chunked":
+            payload = joined_chunks(payload)
+        elif coding in ("gzip", "x-gzip", "deflate"):
+            payload = inflated(payload, zlib.MAX_WBITS | 32, *[-zlib.MAX_WBITS] * (coding == "deflate"))
+        elif coding not in ("", "identity"):
+            return None
+    return payload
+
+
 def plain_text(page: str) -> str:
     """Visible text of an HTML page, one line for each block."""
     text = html.unescape(TAG.sub("", LINE_ENDS.sub("\n", HIDDEN.sub(" ", page))))
@@ -58,7 +111,8 @@ def plain_text(page: str) -> str:
 def derive(record: bytes | None) -> list[dict]:
     """Metadata and conversion of one WARC record; none unless it is a response with an id.
 
-    Every response has a metadata record. Only texts (HTML or plain) have a conversion.
+    Every response has a metadata record. Only texts (HTML or plain) in a known encoding have a
+    conversion. Payloads cut short give the text up to there.
     """
     head, rest = split_head(record or b"")
     warc = headers_of(head)
@@ -86,12 +140,13 @@ def derive(record: bytes | None) -> list[dict]:
              *(f"http-{name}: {value}" for name, value in http.items())]
     records = [record_of("metadata", "application/warc-fields", "\r\n".join(lines) + "\r\n", payload_digest)]
     kind = http.get("content-type", "text/html")
-    if "html" in kind.lower() or kind.lower().startswith("text/plain"):
+    is_text = "html" in kind.lower() or kind.lower().startswith("text/plain")
+    if is_text and (body := decoded_payload(payload, http)) is not None:
         charset = CHARSET.search(kind)
         try:
-            text = payload.decode(charset[1] if charset else "utf-8", "replace")
+            text = body.decode(charset[1] if charset else "utf-8", "replace")
         except LookupError:
-            text = payload.decode("utf-8", "replace")
+            text = body.decode("utf-8", "replace")
         records.append(record_of("conversion", "text/plain", plain_text(text) if "html" in kind.lower() else text,
                                  payload_digest))
     return records
@@ -113,10 +168,12 @@ def derive_records(responses: DataFrame) -> DataFrame:
     return responses.select("record").mapInArrow(run, RECORD_SCHEMA)
 
 
-def serialise(record: dict) -> bytes:
-    """A derived record in WARC/1.1 form, ready to be appended to a file."""
+def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Write derived records (RECORD_SCHEMA) as WARC/1.1 files to the new folder ``path``, a file for each partition."""
     names = {"warc_type": "WARC-Type", "record_id": "WARC-Record-ID", "refers_to": "WARC-Refers-To",
              "target_uri": "WARC-Target-URI", "date": "WARC-Date", "content_type": "Content-Type",
              "block_digest": "WARC-Block-Digest", "content_length": "Content-Length"}
-    lines = ["WARC/1.1", *(f"{name}: {record[key]}" for key, name in names.items() if record[key] is not None)]
-    return ("\r\n".join(lines) + "\r\n\r\n").encode() + record["block"].encode() + b"\r\n\r\n"
+    fields = [F.concat(F.lit(f"{name}: "), F.col(key), F.lit("\r\n")) for key, name in names.items()]
+    head = F.concat(F.lit("WARC/1.1\r\n"), *[F.coalesce(field, F.lit("")) for field in fields], F.lit("\r\n"))
+    # The text writer adds the last line feed of each record.
+    records.select(F.concat(head, "block", F.lit("\r\n\r"))).write.text(path, compression=compression, lineSep="\n")
