@@ -17,9 +17,9 @@ def with_earlier(rows: DataFrame, key: list[str], part: str, combine: Callable[[
     """Add ``<name>_before``: column ``name`` combined over all earlier parts of the row's key, NULL if there are none.
 
     ``combine`` must give the same result over parts as over rows, such as sum, max or min. Keys and
-    parts must not be NULL.
+    parts must not be NULL. There may be nearly as many parts as rows, so they are never broadcast.
     """
     earlier = Window.partitionBy(*key).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     parts = rows.groupBy(*key, part).agg(*[combine(name).alias(name) for name in names])
     before = parts.select(*key, part, *[combine(name).over(earlier).alias(f"{name}_before") for name in names])
-    return rows.join(before, [*key, part])
+    return rows.join(before.hint("merge"), [*key, part])

@@ -29,20 +29,22 @@ def distribution_shifts(counts: DataFrame, days: int = 7) -> DataFrame:
 
     distance and shifted are NULL if either side has no values.
     """
-    deliveries = counts.select(F.col("day").alias("delivery"), "measure").distinct()
+    daily = counts.where("day is not null").groupBy(F.col("day").alias("delivery"), "measure").agg(F.sum("n").alias("n"))
+    earlier = Window.partitionBy("measure").orderBy(F.unix_date("delivery")).rangeBetween(-days, -1)
+    totals = daily.withColumn("n_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    # Only the totals, a row for each day and measure, are small. Spark can't tell how far the values of a day spread.
+    comparable = F.broadcast(totals.where("n > 0 and n_before > 0").withColumnsRenamed({"n": "n_own", "n_before": "n_other"}))
     after = F.explode(F.sequence(F.lit(0), F.lit(days))).alias("age")
-    sides = (counts.select("*", after).withColumn("delivery", F.date_add("day", F.col("age"))).join(deliveries, ["delivery", "measure"])
-             .groupBy("delivery", "measure", "value").agg(
+    parts = (counts.where("value is not null").select("*", after).withColumn("delivery", F.date_add("day", F.col("age")))
+             .join(comparable, ["delivery", "measure"], "left_semi").groupBy("delivery", "measure", "value").agg(
                  F.sum(F.when(F.col("age") == 0, F.col("n")).otherwise(0)).alias("own"),
-                 F.sum(F.when(F.col("age") > 0, F.col("n")).otherwise(0)).alias("other")))
-    totals = sides.groupBy("delivery", "measure").agg(F.sum("own").alias("n"), F.sum("other").alias("n_before"))
-    parts = sides.where("value is not null").withColumn("part", F.floor(F.col("value") / RANGE_WIDTH))
+                 F.sum(F.when(F.col("age") > 0, F.col("n")).otherwise(0)).alias("other"))
+             .withColumn("part", F.floor(F.col("value") / RANGE_WIDTH)))
     upto = Window.partitionBy("delivery", "measure", "part").orderBy("value")
     running = with_earlier(parts, ["delivery", "measure"], "part", F.sum, "own", "other").select(
         "delivery", "measure", *[(F.sum(side).over(upto) + F.coalesce(f"{side}_before", F.lit(0))).alias(side) for side in ("own", "other")])
-    shares = running.join(totals, ["delivery", "measure"]).where("n > 0 and n_before > 0")
-    distances = shares.groupBy("delivery", "measure").agg(
-        F.max(F.abs(F.col("own") / F.col("n") - F.col("other") / F.col("n_before"))).alias("distance"))
+    distances = running.join(comparable, ["delivery", "measure"]).groupBy("delivery", "measure").agg(
+        F.max(F.abs(F.col("own") / F.col("n_own") - F.col("other") / F.col("n_other"))).alias("distance"))
     limit = CRITICAL * F.sqrt((F.col("n") + F.col("n_before")) / (F.col("n") * F.col("n_before")))
     return totals.join(distances, ["delivery", "measure"], "left").select(
         "delivery", "measure", "n", "n_before", "distance",

@@ -27,3 +27,10 @@ def norm(v):
 def sorted_rows(rows):
     out = [tuple(norm(v) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def broadcast_joins(df):
+    """The lines of the executed plan that join with a table sent to every executor."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return [line for line in plan.splitlines() if "BroadcastHashJoin" in line]

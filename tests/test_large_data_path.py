@@ -1,12 +1,14 @@
 """The plans used when nothing is small enough to broadcast give the same answers."""
 
+import datetime as dt
 import os
 
+from riskloom.operators import shifts
 from riskloom.operators import transactions as tx
 from riskloom.plans import card_reports as cr
 from riskloom.plans import fraud_reports as fr
 from riskloom.plans import ledger_reports as lr
-from tests.helpers import card_rows, sorted_rows
+from tests.helpers import broadcast_joins, card_rows, sorted_rows
 
 QUERIES = [cr.tiered_transactions, cr.registry_blacklist_flags, cr.merchant_velocity_hotspots,
            fr.merchant_fraud_scorecard, fr.partner_fallback_report, lr.ledger_load_rejects]
@@ -45,3 +47,10 @@ def test_hot_merchant_in_one_batch(spark):
                                              for r in tx.with_velocity(tx.txn_records(df)).collect()})
     assert out[1] == (300, True) and out[300] == (300, True)
     assert out[301] == (1, False) and out[302] == (1, False) and out[303] == (1, False)
+
+
+def test_only_day_totals_are_broadcast_in_the_shift_report(spark):
+    rows = [(seq, dt.datetime(2026, 3, 1 + seq % 9), seq * 37 % 5000, seq % 7 / 10) for seq in range(900)]
+    ledger = spark.createDataFrame(rows, "seq long, created_at timestamp_ntz, amount int, risk_score double")
+    joins = broadcast_joins(shifts.distribution_shifts(shifts.value_counts(ledger)))
+    assert joins and not [join for join in joins if "part#" in join or "BuildLeft" in join]
