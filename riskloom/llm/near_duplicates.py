@@ -77,7 +77,8 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
         return variants.select(name, "half", F.col("part").bitwiseXOR(F.col("mask")).alias("variant"))
 
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    met = ball("a", radius // 2).join(ball("b", radius - radius // 2), ["half", "variant"])
+    # Spark takes the size of the variants for that of the fingerprints and would broadcast them, so both sides are shuffled.
+    met = ball("a", radius // 2).join(ball("b", radius - radius // 2).hint("merge"), ["half", "variant"])
     return met.where((F.col("a") != F.col("b")) & near).select(F.least("a", "b").alias("a"),
                                                               F.greatest("a", "b").alias("b")).distinct()
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import (byte_pairs, components, decontamination, html_text, near_duplicates, personal_data, quality_rules,
                           token_store, toxicity, url_filter, warc_derivatives)
+from tests.helpers import broadcast_joins
 
 TEXTS = "doc_id long, text string, source string"
 
@@ -60,6 +61,13 @@ def test_token_store_round_trip(spark, out_dir):
     assert token_store.read_document(spark, out_dir + "/store", width, 3).tolist() == wanted[3]
 
 
+def test_variants_of_fingerprints_are_never_broadcast(spark):
+    prints = spark.createDataFrame([(0,), (7,), (1 << 40,), (-1,)], "fingerprint long")
+    pairs = near_duplicates.close_pairs(prints, max_bits=3)
+    assert sorted(map(tuple, pairs.collect())) == [(0, 7), (0, 1 << 40)]
+    assert not broadcast_joins(pairs)
+
+
 def test_simhash_components_match_all_pairs(spark):
     base = "the quick brown fox jumps over the lazy dog while seven grey geese look on".split()
     rng = random.Random(2)
