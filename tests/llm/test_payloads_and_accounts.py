@@ -109,3 +109,12 @@ def test_most_items_with_a_fifth_of_their_words_replaced_are_found(spark):
     planted = {(at, at) for at in range(100)}
     assert len(found & planted) >= 90
     assert len(found - planted) <= 2
+
+
+def test_the_latent_space_is_fitted_on_every_document(spark, monkeypatch):
+    fit, fitted = decontamination.latent_axes, []
+    monkeypatch.setattr(decontamination, "latent_axes", lambda docs, *rest: fitted.append(docs.count()) or fit(docs, *rest))
+    docs = spark.range(21_000).selectExpr("id AS doc_id", "concat('a river runs past mill ', id % 7) AS text")
+    benchmark = spark.createDataFrame([(1, "seven herons wait beside a quiet mill")], "item_id long, text string")
+    assert decontamination.benchmark_leaks(docs, benchmark).count() == 0
+    assert fitted == [21_000]
