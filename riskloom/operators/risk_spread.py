@@ -18,14 +18,17 @@ def spread_risk(paid: DataFrame, spread: float = 0.5, error: float = 1e-5) -> Da
     """Score every user and merchant of ``paid`` (user_id, merchant, confirmed: boolean).
 
     A score is (1 - spread) times the party's own share of confirmed fraud, plus spread times the
-    mean score at the other end of its transactions. Merchants and users are updated in turn, each
-    from the others' latest scores, until no score is off by more than ``error`` of itself.
+    mean score at the other end of its transactions. Each round updates merchants and users in turn,
+    each from the others' latest scores, until no score is off by more than ``error`` of itself.
     Transactions are summed for each pair first, so a hot merchant has one row for each of its users.
+    Pairs are dealt out by user once, and every round finds them there.
     """
     if not 0 <= spread < 1:
         raise ValueError("spread must be at least 0 and below 1")
     pairs = _written(paid.where("merchant is not null and user_id is not null").groupBy("user_id", "merchant").agg(
         F.count("*").alias("n"), F.count_if("confirmed").alias("confirmed")), "risk-pairs")
+    # With a number of partitions Spark keeps them as they are, so joins and sums by user don't shuffle the pairs again.
+    pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id").persist()
 
     def parties(side: str) -> DataFrame:
         return _written(pairs.groupBy(side).agg(F.sum("n").alias("transactions"), F.sum("confirmed").alias("confirmed")), "risk-parties")
@@ -33,23 +36,36 @@ def spread_risk(paid: DataFrame, spread: float = 0.5, error: float = 1e-5) -> Da
     users, merchants = parties("user_id"), parties("merchant")
 
     def updated(own: DataFrame, side: str, other: DataFrame, other_side: str) -> DataFrame:
-        """``own`` with scores from those of ``other``."""
+        """``own`` with ``updated``, the scores that follow from those of ``other``."""
         met = pairs.join(other.select(other_side, "score"), other_side).groupBy(side).agg(F.sum(F.col("n") * F.col("score")).alias("met"))
         score = ((1 - spread) * F.col("confirmed") + spread * F.col("met")) / F.col("transactions")
-        return own.join(met, side).select(side, "transactions", "confirmed", score.alias("score"))
+        return own.join(met, side).withColumn("updated", score).drop("met")
 
-    scored = users.withColumn("score", F.lit(0.0))
+    def merchant_scores(scored: DataFrame) -> DataFrame:
+        return _written(updated(merchants, "merchant", scored, "user_id").withColumnRenamed("updated", "score"), "risk-merchants")
+
+    # Chebyshev's iteration: the next scores go beyond the updated ones, by weights that suit errors which
+    # an update multiplies by 0 to spread^2. It needs about half the rounds of updates alone.
+    kept = spread ** 2
+    weight, ratio = 1.0, kept / (2 - kept)
+    scored = users.withColumns({"score": F.lit(0.0), "before": F.lit(0.0)})
     while True:
-        scored_merchants = _written(updated(merchants, "merchant", scored, "user_id"), "risk-merchants")
-        after = _written(updated(users, "user_id", scored_merchants, "merchant"), "risk-users")
-        rise, least, reached = after.join(scored.select("user_id", F.col("score").alias("old")), "user_id").agg(
-            F.max(F.col("score") - F.col("old")), F.min(F.when(F.col("score") > 0, F.col("score"))),
-            F.count_if((F.col("score") > 0) & (F.col("old") == 0))).first()
-        scored = after
-        # Scores only rise, and each round's greatest rise is at most spread^2 of the one before. So this
-        # bounds what all later rounds could add, once fraud has reached everyone connected to it.
-        if least is None or (not reached and rise * spread ** 2 / (1 - spread ** 2) <= error * least):
+        ahead = F.col("score") + (F.col("updated") - F.col("score")) / (1 - kept / 2)
+        after = updated(scored, "user_id", merchant_scores(scored), "merchant").select(
+            "user_id", "transactions", "confirmed", "updated", F.col("score").alias("before"),
+            (F.col("before") + weight * (ahead - F.col("before"))).alias("score"))
+        scored = _written(after, "risk-users")
+        change = F.abs(F.col("updated") - F.col("before"))
+        most, share, least, reached = scored.where("updated <> 0 or before <> 0").agg(
+            F.max(change), F.max(change / F.greatest(F.abs("updated"), F.abs("before"))),
+            F.min("updated"), F.count_if(F.col("before") == 0)).first()
+        # An update leaves at most spread^2 of the greatest error. So this bounds the error of the updated scores,
+        # once fraud has reached everyone connected to it. Very small scores may end at the precision of doubles.
+        if least is None or (not reached and (most * kept / (1 - kept) <= error * least or share <= 1e-12)):
             break
-    scored_merchants = updated(merchants, "merchant", scored, "user_id")
+        weight = 1 / (1 - ratio ** 2 / 2) if weight == 1 else 1 / (1 - weight * ratio ** 2 / 4)
+    scored = scored.select("user_id", "transactions", "confirmed", F.col("updated").alias("score"))
+    scored_merchants = merchant_scores(scored)
+    pairs.unpersist()
     return scored.select(F.lit("user").alias("kind"), F.col("user_id").alias("name"), "transactions", "confirmed", "score").unionByName(
         scored_merchants.select(F.lit("merchant").alias("kind"), F.col("merchant").alias("name"), "transactions", "confirmed", "score"))
