@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.session import scratch_path
@@ -18,43 +18,43 @@ def spread_risk(paid: DataFrame, spread: float = 0.5, error: float = 1e-5) -> Da
     """Score every user and merchant of ``paid`` (user_id, merchant, confirmed: boolean).
 
     A score is (1 - spread) times the party's own share of confirmed fraud, plus spread times the
-    mean score at the other end of its transactions. Each round updates merchants and users in turn,
-    each from the others' latest scores, until no score is off by more than ``error`` of itself.
+    mean score at the other end of its transactions. Each round updates users from the merchants'
+    latest scores and merchants from those users, until no score is off by more than ``error`` of itself.
     Transactions are summed for each pair first, so a hot merchant has one row for each of its users.
-    Pairs are dealt out by user once, and every round finds them there.
+    Pairs are dealt out and sorted by user once. A round reads them once, finds each user's score beside
+    its pairs, and keeps only the merchants' scores.
     """
     if not 0 <= spread < 1:
         raise ValueError("spread must be at least 0 and below 1")
     pairs = _written(paid.where("merchant is not null and user_id is not null").groupBy("user_id", "merchant").agg(
         F.count("*").alias("n"), F.count_if("confirmed").alias("confirmed")), "risk-pairs")
-    # With a number of partitions Spark keeps them as they are, so joins and sums by user don't shuffle the pairs again.
-    pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id").persist()
+    merchants = _written(pairs.groupBy("merchant").agg(
+        F.sum("n").alias("transactions"), F.sum("confirmed").alias("confirmed")), "risk-parties")
+    # With a number of partitions Spark keeps them as they are, so windows by user don't shuffle or sort the pairs again.
+    user = Window.partitionBy("user_id")
+    pairs = pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "user_id").select(
+        "user_id", "merchant", "n", F.sum("n").over(user).alias("transactions"), F.sum("confirmed").over(user).alias("confirmed")).persist()
 
-    def parties(side: str) -> DataFrame:
-        return _written(pairs.groupBy(side).agg(F.sum("n").alias("transactions"), F.sum("confirmed").alias("confirmed")), "risk-parties")
+    def score(met: Column) -> Column:
+        """The score of a party from ``met``, the sum of the scores at the other end of its transactions."""
+        return ((1 - spread) * F.col("confirmed") + spread * met) / F.col("transactions")
 
-    users, merchants = parties("user_id"), parties("merchant")
-
-    def updated(own: DataFrame, side: str, other: DataFrame, other_side: str) -> DataFrame:
-        """``own`` with ``updated``, the scores that follow from those of ``other``."""
-        met = pairs.join(other.select(other_side, "score"), other_side).groupBy(side).agg(F.sum(F.col("n") * F.col("score")).alias("met"))
-        score = ((1 - spread) * F.col("confirmed") + spread * F.col("met")) / F.col("transactions")
-        return own.join(met, side).withColumn("updated", score).drop("met")
-
-    def merchant_scores(scored: DataFrame) -> DataFrame:
-        return _written(updated(merchants, "merchant", scored, "user_id").withColumnRenamed("updated", "score"), "risk-merchants")
+    def pairs_with(scored: DataFrame, column: str) -> DataFrame:
+        """``pairs`` with the merchant's score from ``column``."""
+        return pairs.join(scored.select("merchant", F.col(column).alias("other")), "merchant")
 
     # Chebyshev's iteration: the next scores go beyond the updated ones, by weights that suit errors which
     # an update multiplies by 0 to spread^2. It needs about half the rounds of updates alone.
     kept = spread ** 2
     weight, ratio = 1.0, kept / (2 - kept)
-    scored = users.withColumns({"score": F.lit(0.0), "before": F.lit(0.0)})
+    scored = merchants.withColumns({"score": F.lit(0.0), "before": F.lit(0.0)})
     while True:
+        users = pairs_with(scored, "score").select("merchant", "n", score(F.sum(F.col("n") * F.col("other")).over(user)).alias("other"))
+        met = users.groupBy("merchant").agg(F.sum(F.col("n") * F.col("other")).alias("met"))
         ahead = F.col("score") + (F.col("updated") - F.col("score")) / (1 - kept / 2)
-        after = updated(scored, "user_id", merchant_scores(scored), "merchant").select(
-            "user_id", "transactions", "confirmed", "updated", F.col("score").alias("before"),
-            (F.col("before") + weight * (ahead - F.col("before"))).alias("score"))
-        scored = _written(after, "risk-users")
+        scored = _written(scored.join(met, "merchant").withColumn("updated", score(F.col("met"))).select(
+            "merchant", "transactions", "confirmed", "updated", F.col("score").alias("before"),
+            (F.col("before") + weight * (ahead - F.col("before"))).alias("score")), "risk-merchants")
         change = F.abs(F.col("updated") - F.col("before"))
         most, share, least, reached = scored.where("updated <> 0 or before <> 0").agg(
             F.max(change), F.max(change / F.greatest(F.abs("updated"), F.abs("before"))),
@@ -64,8 +64,10 @@ def spread_risk(paid: DataFrame, spread: float = 0.5, error: float = 1e-5) -> Da
         if least is None or (not reached and (most * kept / (1 - kept) <= error * least or share <= 1e-12)):
             break
         weight = 1 / (1 - ratio ** 2 / 2) if weight == 1 else 1 / (1 - weight * ratio ** 2 / 4)
-    scored = scored.select("user_id", "transactions", "confirmed", F.col("updated").alias("score"))
-    scored_merchants = merchant_scores(scored)
+    # Users are means of these scores and of their own fraud, so their error is no greater.
+    users = _written(pairs_with(scored, "updated").groupBy("user_id", "transactions", "confirmed").agg(
+        F.sum(F.col("n") * F.col("other")).alias("met")).select(
+        F.lit("user").alias("kind"), F.col("user_id").alias("name"), "transactions", "confirmed", score(F.col("met")).alias("score")), "risk-users")
     pairs.unpersist()
-    return scored.select(F.lit("user").alias("kind"), F.col("user_id").alias("name"), "transactions", "confirmed", "score").unionByName(
-        scored_merchants.select(F.lit("merchant").alias("kind"), F.col("merchant").alias("name"), "transactions", "confirmed", "score"))
+    return users.unionByName(scored.select(
+        F.lit("merchant").alias("kind"), F.col("merchant").alias("name"), "transactions", "confirmed", F.col("updated").alias("score")))

@@ -44,7 +44,8 @@ def active_users_by_period(spark: SparkSession, folder: str, lengths: tuple[int,
 
 def fraud_risk_spread(spark: SparkSession, folder: str, spread: float = 0.5) -> DataFrame:
     outcomes = fl.latest_reports(read_table(spark, folder, "fraud_reports")).select("transaction_id", "confirmed")
-    paid = _payments(spark, folder).join(outcomes, "transaction_id", "left")
+    records = read_table(spark, folder, "card_txns").select("transaction_id", "seq", "user_id", "merchant")
+    paid = fl.latest_record_per_id(records).join(outcomes, "transaction_id", "left")
     return risk_spread.spread_risk(paid.select("user_id", "merchant", F.coalesce("confirmed", F.lit(False)).alias("confirmed")), spread)
 
 

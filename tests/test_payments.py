@@ -106,6 +106,14 @@ def test_spread_scores_solve_the_equations(spark):
     assert got["user", "apart"] == got["merchant", "shop"] == 0
 
 
+def test_spread_rounds_keep_only_the_merchants_scores(spark, monkeypatch):
+    names, write = [], risk_spread._written
+    monkeypatch.setattr(risk_spread, "_written", lambda df, name: names.append(name) or write(df, name))
+    rows = [(f"u{n}", f"m{n // 2}", n == 0) for n in range(4)] + [("u1", "m1", False)]
+    risk_spread.spread_risk(spark.createDataFrame(rows, "user_id string, merchant string, confirmed boolean"))
+    assert names.count("risk-users") == 1 < names.count("risk-merchants")
+
+
 def test_mined_rules_equal_a_search_over_all_sets_of_facts(spark):
     rng = np.random.default_rng(2)
     columns = ["route", "merchant", "category", "blacklisted", "velocity", "weekday", "confirmed", "later"]
