@@ -12,7 +12,7 @@ import os
 import re
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, lru_cache
 
 import numpy as np
@@ -57,6 +57,24 @@ def unpack(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
     return np.packbits(wide, axis=1, bitorder="little").view("<u4")[:, 0]
 
 
+class UnsettledWord(Exception):
+    """A word between two spaces that is empty or ends in white space, so the split pattern may join it with what follows."""
+
+
+class WordIds(dict):
+    """The ids of each word with a space before it, worked out when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[-1].isspace():
+            raise UnsettledWord
+        ids = self[word] = self.encode(" " + word)
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts with a byte-level BPE tokenizer, each distinct piece once.
 
@@ -67,33 +85,35 @@ class PieceEncoder:
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         kept = [*range(33, 127), *range(161, 173), *range(174, 256)]
         moved = [byte for byte in range(256) if byte not in set(kept)]
         self.letters = {byte: 256 + place for place, byte in enumerate(moved)}
-        self.memo: dict[str, bytes] = {}
+        self.space = chr(self.letters[32])
+        self.memo = WordIds(self.piece)
 
     def encode(self, text: str) -> bytes:
         """Ids as unsigned 32-bit integers, lowest byte first."""
         first, *rest = text.split(" ")
-        memo = self.memo
-        if len(memo) > MEMO_PIECES:
-            memo.clear()
-        try:
-            return self.piece(first) + b"".join([memo[word] for word in rest])
-        except KeyError:
-            new = [word for word in set(rest) if word not in memo]
-        if first[-1:].isspace() or any(not word or word[-1].isspace() for word in new):
-            return b"".join(map(self.piece, SETTLED.split(text)))
-        for word in new:
-            memo[word] = self.piece(" " + word)
-        return self.piece(first) + b"".join([memo[word] for word in rest])
+        if len(self.memo) > MEMO_PIECES:
+            self.memo.clear()
+        if not first[-1:].isspace():
+            try:
+                return self.piece(first) + b"".join(map(self.memo.__getitem__, rest))
+            except UnsettledWord:
+                pass
+        return b"".join([self.memo[piece[1:]] if piece.rfind(" ") == 0 and not piece[-1].isspace() else self.piece(piece)
+                         for piece in SETTLED.split(text)])
 
     def piece(self, piece: str) -> bytes:
         """Ids of a piece that no match of the split pattern leaves or enters."""
         bare = piece[1:] if piece[:1] == " " else piece
-        if bare.isalpha() and max(bare) < "ɐ":
-            spelt = piece.encode().decode("latin-1").translate(self.letters)
-            ids = [token.id for token in self.tokenizer.model.tokenize(spelt)]
+        if bare.isalpha() and (bare.isascii() or max(bare) < "ɐ"):
+            if bare.isascii():  # these letters stand for themselves
+                spelt = piece if bare is piece else self.space + bare
+            else:
+                spelt = piece.encode().decode("latin-1").translate(self.letters)
+            ids = [token.id for token in self.model.tokenize(spelt)]
         elif marked := WORD_AND_MARKS.fullmatch(piece):
             word = self.memo.get(marked[1][1:]) if piece[0] == " " else None
             return (word or self.piece(marked[1])) + self.marks(marked[2])

@@ -61,6 +61,13 @@ def test_token_store_round_trip(spark, out_dir):
     assert token_store.read_document(spark, out_dir + "/store", width, 3).tolist() == wanted[3]
 
 
+def test_words_are_encoded_once_also_beside_wide_spaces():
+    encoder = token_store.PieceEncoder(open(vocabulary(token_store.VOCABULARY), encoding="utf-8").read())
+    for text in ("one two  three two", "été two \n three", " two three\t", "  "):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert set(encoder.memo) == {"two"}
+
+
 def test_variants_of_fingerprints_are_never_broadcast(spark):
     prints = spark.createDataFrame([(0,), (7,), (1 << 40,), (-1,)], "fingerprint long")
     pairs = near_duplicates.close_pairs(prints, max_bits=3)
